@@ -1,0 +1,18 @@
+"""Joins against a side that is usually small, with its size checked first."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its row
+    count is within ``max_rows``.  Beyond that the join is a shuffle join,
+    where adaptive execution splits skewed partitions of ``big``."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -30,11 +30,16 @@ _READ_OPTIONS = {
     "multiLine": "true",
     "inferSchema": "false",
     "nullValue": "",
+    "emptyValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
 
+# The reader turns a quoted empty field into this marker, and an unquoted one
+# into null; the marker is then turned back into the empty string.
+_EMPTY_MARKER = "\u0000"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV without an index column, replacing ``path``."""
@@ -46,8 +51,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, named by the header; only empty fields are null."""
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+    """Every column as text, named by the header; only unquoted empty fields
+    are null, and a quoted empty field is the empty string."""
+    df = spark.read.options(**_READ_OPTIONS).csv(path)
+    return df.select(*[
+        F.when(F.col(c) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(c)).alias(c) for c in df.columns
+    ])
 
 
 def cast_by_name(df: DataFrame, types: dict[str, str], null_tokens=None) -> DataFrame:

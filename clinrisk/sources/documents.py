@@ -61,7 +61,7 @@ def append_documents(
     Returns the appended documents as read back from the collection.
     """
     prefix = _fresh_prefix(spark, collection_path, fmt, key)
-    new_id = F.concat(F.lit(prefix), F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0"))
+    new_id = F.concat(F.lit(prefix), F.lpad(F.lower(F.hex(F.monotonically_increasing_id())), 16, "0"))
     docs = rows.select(new_id.alias(key), *[F.col(c) for c in rows.columns if c != key])
     docs.write.mode("append").format(fmt).save(collection_path)
     return read_collection(spark, collection_path, fmt).where(F.col(key).startswith(prefix))

@@ -36,7 +36,7 @@ class ForestSettings:
         return RandomForestClassifier(
             featuresCol="fvec", labelCol="label_d", numTrees=self.num_trees, maxDepth=self.max_depth,
             impurity=self.impurity, minInstancesPerNode=self.min_instances_per_node,
-            featureSubsetStrategy=self.feature_subset, seed=self.seed,
+            featureSubsetStrategy=self.feature_subset, seed=self.seed, cacheNodeIds=True,
         )
 
 
@@ -53,13 +53,25 @@ def ml_input(df: DataFrame, label: str = "label") -> DataFrame:
     return out
 
 
+def training_input(df: DataFrame, key: str = "_id", label: str = "label", partitions: int | None = None) -> DataFrame:
+    """MLlib input spread over the cluster by hashing the record key.
+
+    A feature table written from few rows may be one file, and tree growing
+    would then run in one task; hashing by key spreads it over
+    ``partitions`` (the cluster's default parallelism) deterministically, so
+    the same data, seed and cluster size give the same model.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return ml_input(df.repartition(n, key), label)
+
+
 def positive_score(column: str = "probability"):
     """The score of class 1 from a probability or raw-prediction vector."""
     return vector_to_array(F.col(column))[1]
 
 
-def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()):
-    return settings.estimator().fit(ml_input(train))
+def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings(), key: str = "_id"):
+    return settings.estimator().fit(training_input(train, key))
 
 
 def score(model, df: DataFrame, keep) -> DataFrame:
@@ -96,6 +108,6 @@ def tune_forest(train_with_folds: DataFrame, grid_trees=(50, 200), grid_depth=(5
     )
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
                         foldCol="fold", parallelism=parallelism, seed=settings.seed)
-    model = cv.fit(ml_input(train_with_folds))
+    model = cv.fit(training_input(train_with_folds))
     settings_order = [(pm[rf.numTrees], pm[rf.maxDepth]) for pm in grid]
     return model, settings_order

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.modeling.bundle import Bundle
-from clinrisk.modeling.models import ForestSettings, fit_forest, ml_input, model_families, positive_score, score, tune_forest
+from clinrisk.modeling.models import (
+    fit_forest, ml_input, model_families, positive_score, score, training_input, tune_forest,
+)
 from clinrisk.modeling.preprocessing import Preprocessing
 from clinrisk.operators.metrics import confusion_metrics, roc_auc
 from clinrisk.operators.sampling import fold_of
@@ -135,7 +137,7 @@ def compare_models(spark, tables_dir):
     """Five classifier families fitted on the same train table; class-1
     metrics and AUC on the same test table."""
     _, out = prepared(spark, tables_dir, "compare_models")
-    train, test = ml_input(out.train), ml_input(out.test)
+    train, test = training_input(out.train, HEART.key).cache(), ml_input(out.test)
     results = None
     for name, (estimator, score_col) in model_families().items():
         scored = estimator.fit(train).transform(test).select(

@@ -56,7 +56,10 @@ def dedup_ingest(spark: SparkSession, source: str, schema: StructType, target: s
             keys.append(f"__k_{f.name}")
         else:
             keys.append(f.name)
-    deduped = rows.dropDuplicates(keys).select(*schema.names).withColumn(part_col, F.to_date(F.col(ts_col)))
+    # Range partitioning by time gives each writer a contiguous stretch of
+    # time: a few date folders per task, and a busy day still spreads over tasks.
+    deduped = (rows.dropDuplicates(keys).select(*schema.names)
+               .repartitionByRange(ts_col).withColumn(part_col, F.to_date(F.col(ts_col))))
     writer = (deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .partitionBy(part_col).outputMode("append"))
     return _run(writer, available_now, target)

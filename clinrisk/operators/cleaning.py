@@ -179,8 +179,14 @@ def sequential_fences(
             continue
         iqr = q3 - q1
         lower, upper = q1 - factor * iqr, q3 + factor * iqr
-        inside = x.between(F.lit(lower), F.lit(upper))
-        current = current.where(x.isNull() | inside) if keep_nulls else current.where(inside)
+        # A plain range on the stored column reaches the Parquet reader; NaN
+        # compares above every number, so it falls outside like a null.
+        raw = F.col(column) if isinstance(current.schema[column].dataType, (DoubleType, FloatType)) else x
+        inside = raw.between(F.lit(lower), F.lit(upper))
+        if keep_nulls:
+            current = current.where(x.isNull() | inside)
+        else:
+            current = current.where(inside)
         steps.append(FenceStep(i, column, q1, q3, lower, upper, before, -1))
     # rows_after of a step is rows_before of the next; the last needs one count.
     final = current.count()

@@ -34,8 +34,9 @@ def extract_year(df: DataFrame, source: str, target: str) -> DataFrame:
 def observed_levels(df: DataFrame, columns, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
     """Distinct non-null values of each column, sorted by code point.
 
-    One distinct aggregate over all columns; at most ``max_levels + 1`` values
-    per column reach the driver before a too-wide column is rejected.
+    The distinct (column, level) pairs are counted per column first; only
+    when every column is within ``max_levels`` are the levels collected, so
+    at most ``len(columns) * max_levels`` values reach the driver.
     """
     columns = list(columns)
     if not columns:
@@ -46,17 +47,19 @@ def observed_levels(df: DataFrame, columns, max_levels: int = MAX_LEVELS) -> dic
     distinct = (
         df.select(pairs.alias("p")).select("p.column_name", "p.level")
         .where(F.col("level").isNotNull()).distinct()
-    )
-    ranked = distinct.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.slice(F.sort_array(F.collect_set("level")), 1, max_levels + 1).alias("levels"),
-    )
-    out = {c: [] for c in columns}
-    for row in ranked.collect():
-        if row["n"] > max_levels:
-            raise TooManyLevelsError(f"column {row['column_name']!r} has {row['n']} levels, over {max_levels}")
-        out[row["column_name"]] = sorted(row["levels"])
-    return out
+    ).persist()
+    try:
+        for row in distinct.groupBy("column_name").count().collect():
+            if row["count"] > max_levels:
+                raise TooManyLevelsError(
+                    f"column {row['column_name']!r} has {row['count']} levels, over {max_levels}"
+                )
+        out = {c: [] for c in columns}
+        for row in distinct.collect():
+            out[row["column_name"]].append(row["level"])
+    finally:
+        distinct.unpersist()
+    return {c: sorted(v) for c, v in out.items()}
 
 
 def indicator_levels(levels: dict[str, list[str]]) -> dict[str, list[str]]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.functions import first_year, map_codes, nan_to_null
-from clinrisk.operators.cleaning import FenceStep, clean_label, fill_values, median_values, mode_values, sequential_fences
+from clinrisk.operators.cleaning import FenceStep, clean_label, fill_statistics, fill_values, sequential_fences
 from clinrisk.operators.encoding import indicator, indicator_name, minmax_expr, observed_levels
 from clinrisk.sources.feature_tables import FEATURES, with_feature_names
 from clinrisk.spec import TableSpec
@@ -156,8 +156,7 @@ def fit_preprocessing(spark: SparkSession, train_raw: DataFrame, test_raw: DataF
     fence passes and later stages scan a materialised table, not the lineage.
     """
     p = Preprocessing(spec)
-    p.medians = median_values(train_raw, spec.numeric, approx)
-    p.modes = mode_values(train_raw, spec.categorical, spec.unknown_level)
+    p.medians, p.modes = fill_statistics(train_raw, spec.numeric, spec.categorical, spec.unknown_level, approx)
     train = clean_label(p.impute(train_raw), spec.label)
     test = clean_label(p.impute(test_raw), spec.label)
     train.write.mode("overwrite").parquet(f"{work_dir}/imputed_train")
@@ -167,13 +166,15 @@ def fit_preprocessing(spark: SparkSession, train_raw: DataFrame, test_raw: DataF
     steps: list[FenceStep] = []
     if fence:
         train, steps = sequential_fences(train, spec.fenced, keep_nulls=False, approx=approx)
-    if spec.year_group_column:
-        p.year_median = train.agg(F.median(first_year(spec.year_group_column)).alias("m")).first()["m"]
     p.levels = {c: lv[1:] for c, lv in observed_levels(train, spec.one_hot).items()}
     aggs = []
     for c in spec.scaled:
         x = nan_to_null(F.col(c).cast("double"))
         aggs += [F.min(x).alias(f"{c}__lo"), F.max(x).alias(f"{c}__hi")]
+    if spec.year_group_column:
+        aggs.append(F.median(first_year(spec.year_group_column)).alias("__year"))
     row = train.agg(*aggs).first()
     p.bounds = {c: (row[f"{c}__lo"], row[f"{c}__hi"]) for c in spec.scaled}
+    if spec.year_group_column:
+        p.year_median = row["__year"]
     return FitResult(p, train, test, steps)

@@ -87,6 +87,23 @@ def mode_values(df: DataFrame, columns, unknown: str = "Unknown") -> dict[str, s
     return {c: (row[c] if row[c] is not None else unknown) for c in columns}
 
 
+def fill_statistics(df: DataFrame, numeric, categorical, unknown: str = "Unknown",
+                    approx: bool = False) -> tuple[dict, dict]:
+    """Medians of ``numeric`` and modes of ``categorical`` in one aggregate."""
+    numeric, categorical = list(numeric), list(categorical)
+    aggs = []
+    for c in numeric:
+        x = nan_to_null(F.col(c).cast("double"))
+        aggs.append((F.percentile_approx(x, 0.5, APPROX_ACCURACY) if approx else F.median(x)).alias(f"m__{c}"))
+    aggs += [F.mode(F.col(c), True).alias(f"o__{c}") for c in categorical]
+    if not aggs:
+        return {}, {}
+    row = df.agg(*aggs).first()
+    medians = {c: row[f"m__{c}"] for c in numeric}
+    modes = {c: (row[f"o__{c}"] if row[f"o__{c}"] is not None else unknown) for c in categorical}
+    return medians, modes
+
+
 def fill_values(df: DataFrame, fills: dict, as_double=()) -> DataFrame:
     """Replace nulls by the given fill values; other values stay."""
     as_double = set(as_double)

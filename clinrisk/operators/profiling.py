@@ -122,7 +122,6 @@ def box_stats(df: DataFrame, columns, group: str | None = None, factor: float =
     """
     fitted = _quartile_rows(df, columns, group)
     key = F.col(group) if group else F.lit(0)
-    gkeys = [g if group else 0 for g in fitted]
     aggs = []
     for c in columns:
         lo_map, hi_map = [], []
@@ -159,7 +158,6 @@ def box_stats(df: DataFrame, columns, group: str | None = None, factor: float =
                 q = [None, None, None]
             base = [c] + ([g] if group else [])
             rows.append(tuple(base + [q[0], q[1], q[2], w[f"{c}__lw"], w[f"{c}__uw"], int(w[f"{c}__out"])]))
-    del gkeys
     schema = "column_name string, " + (f"{group} int, " if group else "") + (
         "q1 double, median double, q3 double, lower_whisker double, upper_whisker double, n_outliers bigint"
     )

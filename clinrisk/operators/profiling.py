@@ -268,19 +268,34 @@ def _pearson(a: str, b: str):
 
 def correlation_matrix(df: DataFrame, columns) -> DataFrame:
     """Pearson correlation for every ordered pair, the diagonal included, each
-    over the rows where both values are present (one aggregate)."""
+    over the rows where both values are present.
+
+    Each row becomes one (pair, x, y) row per column pair with both values
+    present; a grouped aggregate per pair combines map-side, so the few, large
+    pair groups never meet whole in one task.  A grid of all pairs (its size
+    set by the column list) keeps pairs without overlap, with r null.
+    """
     columns = list(columns)
-    aggs, entries = [], []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            r, n = _pearson(a, b)
-            aggs += [r.alias(f"{a}__{b}__r"), n.alias(f"{a}__{b}__n")]
-    for a in columns:
-        for b in columns:
-            u, v = (a, b) if columns.index(a) <= columns.index(b) else (b, a)
-            entries.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                    F.col(f"{u}__{v}__r").alias("r"), F.col(f"{u}__{v}__n").alias("n_pairs")))
-    return _long(df.agg(*aggs), entries)
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    entries = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), _x(a).alias("x"), _x(b).alias("y"))
+               for a, b in pairs]
+    both = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+            .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    stats = both.groupBy("column_a", "column_b").agg(
+        F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
+        F.covar_pop("x", "y").alias("cxy"),
+    )
+    grid = df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
+    joined = grid.join(F.broadcast(stats), ["column_a", "column_b"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    defined = (n >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    raw = F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))
+    r = F.when(defined & (F.col("column_a") == F.col("column_b")), F.lit(1.0)).when(
+        defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    upper = joined.select("column_a", "column_b", r.alias("r"), n.alias("n_pairs"))
+    lower = upper.where(F.col("column_a") != F.col("column_b")).select(
+        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "r", "n_pairs")
+    return upper.unionByName(lower)
 
 
 def label_correlation(df: DataFrame, columns, label: str) -> DataFrame:
@@ -317,8 +332,12 @@ def missing_by_group(df: DataFrame, columns, group: str) -> DataFrame:
     )
 
 
-def approx_level_counts(df: DataFrame, columns, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-null values per column (HyperLogLog++)."""
+def approx_level_counts(df: DataFrame, columns, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct non-null values per column (HyperLogLog++).
+
+    A relative standard deviation of 2% keeps estimates within 5% of the exact
+    count in about 99% of runs while keeping the sketch at 4,096 registers.
+    """
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("approx_distinct"))
                for c in columns]
     return _long(df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns]), entries)

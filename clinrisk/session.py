@@ -19,19 +19,15 @@ def shared_root(spark: SparkSession) -> str:
     local-mode session without either gets a private folder of its own, since a
     machine-local folder is not visible to the executors of a real cluster.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder before running jobs on a cluster"
         )
-    root = tempfile.mkdtemp(prefix="clinrisk-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clinrisk-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -46,7 +46,12 @@ BALANCED_LABELS_SQL = _LABELLED_SUBJECTS
 
 PATIENT_MAXIMA_SQL = _maxima()
 
-VITAL_MAXIMA_SQL = _maxima(("chartevents",))
+VITAL_MAXIMA_SQL = (
+    "SELECT subject_id, " + ", ".join(
+        f"max(CASE WHEN NOT isnan(valuenum) THEN valuenum END) FILTER (WHERE itemid IN ({_ids(ids)})) AS {f}"
+        for f, s, ids in MEASUREMENT_ITEMS if s == "chartevents"
+    ) + " FROM chartevents WHERE itemid IN (8301, 8305, 8309, 8313) GROUP BY subject_id"
+)
 
 _LATEST_ADMISSION = (
     "SELECT subject_id, race, marital_status, admission_type, insurance, n_admissions FROM ("

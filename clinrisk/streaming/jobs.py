@@ -99,8 +99,10 @@ def max_upsert(spark: SparkSession, source: str, schema: StructType, table_root:
     """Keep per key the largest value of each named item group, current as rows arrive."""
     rows = read_stream(spark, source, schema, files_per_batch)
     items = [i for ids in values.values() for i in ids]
-    v = F.col(value_col)
-    narrow = rows.where(F.col(item_col).isin(items) & v.isNotNull() & ~F.isnan(v)).select(
+    # Every row of the items counts (a subject with only missing values still
+    # gets a row); null and NaN values are left out of the maxima.
+    v = F.when(~F.isnan(F.col(value_col)), F.col(value_col))
+    narrow = rows.where(F.col(item_col).isin(items)).select(
         key, *[F.when(F.col(item_col).isin(list(ids)), v).alias(name) for name, ids in values.items()]
     )
 

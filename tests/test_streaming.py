@@ -56,7 +56,7 @@ def test_patient_max_stream_equals_batch(spark, sf0001, scratch):
     _drop_files(chart, inbox, 3)
     jobs.max_upsert(spark, inbox, schema, f"{scratch}/t", f"{scratch}/ckpt", "subject_id", VITALS, files_per_batch=1)
     out = VersionedTable(spark, f"{scratch}/t").read()
-    v = F.col("valuenum")
-    want = chart.where(F.col("itemid").isin(8301, 8305, 8309, 8313) & v.isNotNull() & ~F.isnan(v)).groupBy(
+    v = F.when(~F.isnan("valuenum"), F.col("valuenum"))
+    want = chart.where(F.col("itemid").isin(8301, 8305, 8309, 8313)).groupBy(
         "subject_id").agg(*[F.max(F.when(F.col("itemid") == ids[0], v)).alias(n) for n, ids in VITALS.items()])
     assert out.exceptAll(want.select(out.columns)).count() == 0 and want.count() == out.count()

@@ -18,6 +18,7 @@ from clinrisk.operators.metrics import confusion_metrics, roc_auc
 from clinrisk.operators.sampling import fold_of
 from clinrisk.plans import training as stages
 from clinrisk.session import new_run_dir, read_table
+from clinrisk.sources.csv import read_csv_text
 from clinrisk.sources.feature_tables import read_feature_table, to_long, write_feature_table
 from clinrisk.spec import HEART, HEART_TABLE, SCORING_TABLE, SPLIT_SEED
 
@@ -129,7 +130,7 @@ def saved_model_predict(spark, tables_dir):
     Bundle(out.preprocessing, model).save(spark, layout.bundle)
     other = spark.newSession()
     bundle = Bundle.load(other, HEART, layout.bundle)
-    raw_test = stages.read_csv_text(other, layout.test_csv)
+    raw_test = read_csv_text(other, layout.test_csv)
     return bundle.score_raw(raw_test, [HEART.key]).select(HEART.key, "prediction", "risk_score")
 
 

@@ -7,7 +7,6 @@ bundle (preprocessing and forest).  Every statistic is fitted on train rows.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,7 +169,3 @@ def training_run(spark: SparkSession, collection: DataFrame, layout: TrainingLay
         "train_accuracy double, train_rows bigint, test_rows bigint",
     )
 
-
-def read_report(spark: SparkSession, layout: TrainingLayout) -> dict:
-    row = spark.read.json(layout.report).first()
-    return json.loads(json.dumps(row.asDict())) if row else {}

@@ -42,27 +42,39 @@ def dedup_ingest(spark: SparkSession, source: str, schema: StructType, target: s
     """Write each distinct row once, however late its repeats arrive, to a
     table partitioned by the calendar date of a timestamp column.
 
-    Repeats are found by streaming de-duplication over every column (NaN and
-    -0.0 compared as equal); its state lives in the checkpoint.
+    Each micro-batch is reduced to its distinct rows (combined map-side, so a
+    row repeated many times never meets whole in one task), then anti-joined
+    with the rows already written for the same dates; the date equality lets
+    the join read only those date folders.  Each batch writes its own folder
+    ``batch=<id>`` (partitioned by date inside), replaced whole when a batch
+    is replayed, so the checkpoint keeps the job exactly-once.  No per-row
+    state is kept.
     """
     part_col, ts_col = partition_by
+    names = list(schema.names)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = batch.select(*names).distinct().withColumn(part_col, F.to_date(F.col(ts_col)))
+        if _has_rows(session, target):
+            seen = session.read.parquet(target).where(F.col("batch") < F.lit(batch_id)).select(*names, part_col)
+            same = [fresh[part_col] == seen[part_col]] + [fresh[c].eqNullSafe(seen[c]) for c in names]
+            fresh = fresh.join(seen, same, "left_anti")
+        # The batch's own folder is replaced whole, so a replay rewrites it.
+        fresh.repartitionByRange(ts_col).write.mode("overwrite").partitionBy(part_col).parquet(
+            f"{target}/batch={batch_id}"
+        )
+
     rows = read_stream(spark, source, schema, files_per_batch)
-    keys = []
-    for f in schema.fields:
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            c = F.col(f.name)
-            rows = rows.withColumn(f"__k_{f.name}",
-                                   F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c))
-            keys.append(f"__k_{f.name}")
-        else:
-            keys.append(f.name)
-    # Range partitioning by time gives each writer a contiguous stretch of
-    # time: a few date folders per task, and a busy day still spreads over tasks.
-    deduped = (rows.dropDuplicates(keys).select(*schema.names)
-               .repartitionByRange(ts_col).withColumn(part_col, F.to_date(F.col(ts_col))))
-    writer = (deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .partitionBy(part_col).outputMode("append"))
-    return _run(writer, available_now, target)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _run(writer, available_now)
+
+
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and len(fs.listStatus(p)) > 0
 
 
 def read_ingested(spark: SparkSession, target: str, schema: StructType) -> DataFrame:

@@ -60,3 +60,19 @@ def test_patient_max_stream_equals_batch(spark, sf0001, scratch):
     want = chart.where(F.col("itemid").isin(8301, 8305, 8309, 8313)).groupBy(
         "subject_id").agg(*[F.max(F.when(F.col("itemid") == ids[0], v)).alias(n) for n, ids in VITALS.items()])
     assert out.exceptAll(want.select(out.columns)).count() == 0 and want.count() == out.count()
+
+
+def test_dedup_ingest_replayed_batch_changes_nothing(spark, sf0001, scratch):
+    schema = DECLARED_SCHEMAS["chartevents"]
+    chart = read_table(spark, sf0001, "chartevents").select(*schema.names)
+    inbox = f"{scratch}/inbox"
+    _drop_files(chart, inbox, 1)
+    jobs.dedup_ingest(spark, inbox, schema, f"{scratch}/out", f"{scratch}/ckpt")
+    # Forget that batch 0 finished, as after a crash between writing and committing it.
+    import os
+    os.remove(f"{scratch}/ckpt/commits/0")
+    os.remove(f"{scratch}/ckpt/commits/.0.crc")
+    jobs.dedup_ingest(spark, inbox, schema, f"{scratch}/out", f"{scratch}/ckpt")
+    out = jobs.read_ingested(spark, f"{scratch}/out", schema)
+    assert out.count() == chart.distinct().count()
+    assert out.exceptAll(chart.distinct()).count() == 0

@@ -3,7 +3,7 @@ labelled clinical tables on Apache Spark.
 
 The library is organised by what each part does:
 
-* ``clinrisk.spec`` -- the table contract (column roles) and the clinical preset.
+* ``clinrisk.spec`` -- the declared table schema (column roles) and the clinical preset.
 * ``clinrisk.functions`` -- column expressions (null markers, label parsing, codes).
 * ``clinrisk.sources`` -- readers and writers: document collections, CSV, the
   raw clinical extract, feature tables and versioned keyed tables.

@@ -1,4 +1,4 @@
-"""Validation against the column contract: counts, required names, types
+"""Validation against the declared table schema: counts, required names, types
 and missing or unparseable values.  Count and name checks read only schemas."""
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ _KIND_TYPES = {TEXT: (StringType,), INTEGER: (IntegralType,), DOUBLE: (DoubleTyp
 
 
 def types_and_nulls(df: DataFrame, spec: TableSpec, null_tokens=CSV_NULL_TOKENS) -> DataFrame:
-    """One row per contract column: expected kind, stored type, whether the
+    """One row per declared column: expected kind, stored type, whether the
     stored type is of that kind, missing values (null, NaN or a null token)
     and, where a number is expected, present values that do not read as a
     finite number.  One aggregate for all columns."""

@@ -1,4 +1,4 @@
-"""The table contract: declared columns, their roles, and the clinical preset.
+"""The declared table schema: columns, their roles, and the clinical preset.
 
 A :class:`TableSpec` names every role a column can play in training.  Column
 names are parameters throughout the library; :data:`HEART` is the preset for
@@ -46,7 +46,7 @@ class TableSpec:
         return dict(self.columns)[name]
 
 
-# Roles of the curated ICU table, in the order the contract lists them.
+# Roles of the curated ICU table, in declared column order.
 MEASUREMENTS = (
     "creatinine_max", "glucose_max", "ast_max", "alt_max",
     "HR_max", "NBPs_max", "NBPd_max", "NBPm_max",

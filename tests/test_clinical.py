@@ -79,3 +79,24 @@ def test_quarantine_reason_order(spark):
     reasons = [r.reason for r in cohort.quarantine_reasons(chart, items, adm).orderBy(F.monotonically_increasing_id()).collect()]
     assert sorted(reasons, key=str) == sorted([None, "unknown_item", "unknown_admission", "unknown_admission",
                                                "outside_stay", "outside_stay", "no_value", "unknown_item"], key=str)
+
+
+def test_request_status_rules(spark):
+    from clinrisk.plans.scoring import request_status
+
+    nan = float("nan")
+    cols = "request_id string, received_at timestamp_ntz, a double, b double, gender string, race string"
+    # Made-up requests: r1 repeated 50 times (with NaN), r2 without measurements,
+    # r3 with an unseen level, r4 with a CSV null token as its level, r5 fine.
+    rows = [("r1", T, 1.0, nan, "F", "WHITE")] * 50 + [
+        ("r2", T, None, nan, "M", "WHITE"),
+        ("r3", T, 2.0, 3.0, "F", "MARTIAN"),
+        ("r4", T, 2.0, 3.0, "NA", "WHITE"),
+        ("r5", T, 2.0, 3.0, "M", "WHITE"),
+    ]
+    requests = spark.createDataFrame(rows, cols)
+    reference = spark.createDataFrame([("F", "WHITE"), ("M", "na")], "gender string, race string")
+    out = request_status(requests, reference, measurements=("a", "b"), categorical=("gender", "race"))
+    counts = {(r.request_id, r.status): r["count"] for r in out.groupBy("request_id", "status").count().collect()}
+    assert counts == {("r1", "duplicate"): 49, ("r1", "ok"): 1, ("r2", "no_measurements"): 1,
+                      ("r3", "unseen_level"): 1, ("r4", "ok"): 1, ("r5", "ok"): 1}

@@ -6,11 +6,12 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinrisk.llm import ngram_join, packing, secret_scan, url_filter
+from clinrisk.llm import decontamination, ngram_join, packing, secret_scan, url_filter, warc
 from clinrisk.session import read_table
 
 #: Crawl rules: which hosts and paths to allow or block.
@@ -51,3 +52,21 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = of(*kinds)
     return found.select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(secret_scan.listed_spans(known), 256).alias("base_sha256"), secret_scan.listed_spans(F.col("secrets")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, look every url up and read its records."""
+    pages = read_table(spark, tables_dir, "pages")
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    archive = warc.write_archive(pages, warc.new_archive_folder(spark), now)
+    return warc.read_captures(archive, pages, payloads=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the benchmark's passages in every document."""
+    found = decontamination.judge_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), "contaminated",
+                        F.size("near_items").cast("long").alias("n_near_items"))

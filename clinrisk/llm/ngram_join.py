@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clinrisk.llm.components import components
-from clinrisk.llm.storage import kept
+from clinrisk.llm.storage import kept, with_ids
 from clinrisk.llm.wordstream import NOT_SPACE, sequence_hashes, utf8, words
 
 #: The least hashes of a set that stand for it when looking for sets without partner.
@@ -37,8 +37,6 @@ SKETCH = 32
 SKETCH_SHARED = 8
 #: Sets compared in one task at a time; larger families are cut into such blocks.
 BLOCK = 2500
-#: Ids that may be broadcast to pick texts (16 MB); beyond it the texts are shuffled.
-BROADCAST_IDS = 2_000_000
 
 _SETS = "id long, n_shingles long, digest binary, sketch array<long>"
 
@@ -136,13 +134,6 @@ def _small_links(sets: DataFrame, boundary: int, threshold: Fraction) -> DataFra
         F.col("id").alias("a"), F.col("head").alias("b")).distinct()
 
 
-def _with_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, text) of the chosen documents."""
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return docs.join(ids, "id", "left_semi")
-
-
 def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Group large sets so that linked ones share a family: (node, root).
 
@@ -273,8 +264,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stats = seen.get
     boundary = size_boundary((stats["squares"] or 0) / max(1, stats["postings"] or 0), share)
 
-    large = kept(sets.where(F.col("n_shingles") > boundary).join(single, "id", "left_anti").select("id"))
-    full = kept(_with_texts(texts, large).dropDuplicates(["id"]).mapInArrow(_full_sets(n), "id long, tokens array<long>"))
+    large = sets.where(F.col("n_shingles") > boundary).join(single, "id", "left_anti").select("id")
+    full = kept(with_ids(texts, large, "id").dropDuplicates(["id"]).mapInArrow(_full_sets(n), "id long, tokens array<long>"))
     links = kept(_small_links(sets, boundary, share).union(_large_links(full, share)))
     roots = components(links)
 

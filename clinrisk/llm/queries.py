@@ -11,7 +11,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinrisk.llm import decontamination, ngram_join, packing, secret_scan, url_filter, warc
+from clinrisk.llm import (
+    decontamination,
+    fingerprints,
+    language_id,
+    license_scan,
+    ngram_join,
+    packing,
+    quality,
+    secret_scan,
+    url_filter,
+    warc,
+)
 from clinrisk.session import read_table
 
 #: Crawl rules: which hosts and paths to allow or block.
@@ -70,3 +81,40 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), "contaminated",
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the licence notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and a half-replaced form of it."""
+    return fingerprints.compare_with_edits(read_table(spark, tables_dir, "documents"))
+
+
+#: Documents scored from here on are worth keeping.
+GOOD_SCORE = 0.3
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
+    """Fit the quality model on the labels outside the held-out fold."""
+    labels = read_table(spark, tables_dir, "labels").where(quality.fold("doc_id", 5) != 0)
+    return quality.train(read_table(spark, tables_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality; a fifth of the labels is held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = quality.score(docs, quality_model(spark, tables_dir))
+    return scored.select("doc_id", (quality.fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents is held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.train(docs.where(quality.fold("doc_id", 4) != 2))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (quality.fold("doc_id", 4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        "language.score", "language.ambiguous")

@@ -1,13 +1,32 @@
-"""Intermediate tables that outlive lost executors."""
+"""Intermediate tables that outlive lost executors, and picking rows by id."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinrisk.session import shared_root
 
+#: Ids that may be broadcast (16 MB); beyond it both sides are shuffled.
+BROADCAST_IDS = 2_000_000
+
 
 def kept(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder."""
     shared_root(df.sparkSession)  # makes sure that a checkpoint folder is set
     return df.checkpoint()
+
+
+def with_ids(rows: DataFrame, ids: DataFrame, on: str) -> DataFrame:
+    """The rows whose id is in ``ids``; texts stay where they are if the ids are few."""
+    return rows.join(_sent(ids), on, "left_semi")
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, on: str) -> DataFrame:
+    """The rows whose id is not in ``ids``."""
+    return rows.join(_sent(ids), on, "left_anti")
+
+
+def _sent(ids: DataFrame) -> DataFrame:
+    ids = kept(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

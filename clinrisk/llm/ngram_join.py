@@ -258,11 +258,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     seen = Observation("lists")
     lists = sets.select("id", F.explode("sketch").alias("token")).groupBy("token").agg(
         F.count("*").alias("df"), F.min("id").alias("id"))
-    lists = lists.observe(seen, F.sum(F.col("df") * F.col("df")).alias("squares"), F.sum("df").alias("postings"))
+    lists = lists.observe(seen, F.count("*").alias("lists"), F.sum("df").alias("postings"))
     single = kept(lists.where("df = 1").groupBy("id").agg(F.count("*").alias("single"))
                   .where(F.col("single") > SKETCH - SKETCH_SHARED).select("id"))
     stats = seen.get
-    boundary = size_boundary((stats["squares"] or 0) / max(1, stats["postings"] or 0), share)
+    boundary = size_boundary((stats["postings"] or 0) / max(1, stats["lists"]), share)
 
     large = sets.where(F.col("n_shingles") > boundary).join(single, "id", "left_anti").select("id")
     full = kept(with_ids(texts, large, "id").dropDuplicates(["id"]).mapInArrow(_full_sets(n), "id long, tokens array<long>"))

@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinrisk.llm.components import components
@@ -255,14 +255,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = kept(filled.groupBy("digest").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
                                              F.first("sketch").alias("sketch")))
 
-    seen = Observation("lists")
-    lists = sets.select("id", F.explode("sketch").alias("token")).groupBy("token").agg(
-        F.count("*").alias("df"), F.min("id").alias("id"))
-    lists = lists.observe(seen, F.count("*").alias("lists"), F.sum("df").alias("postings"))
-    single = kept(lists.where("df = 1").groupBy("id").agg(F.count("*").alias("single"))
-                  .where(F.col("single") > SKETCH - SKETCH_SHARED).select("id"))
-    stats = seen.get
-    boundary = size_boundary((stats["postings"] or 0) / max(1, stats["lists"]), share)
+    tokens = sets.select("id", F.explode("sketch").alias("token"))
+    lists = tokens.groupBy("token").agg(F.count("*").alias("df"), F.min("id").alias("id"))
+    single = lists.where("df = 1").groupBy("id").agg(F.count("*").alias("single")).where(F.col("single") > SKETCH - SKETCH_SHARED)
+    postings, distinct = tokens.agg(F.count("*"), F.approx_count_distinct("token")).first()
+    boundary = size_boundary(postings / max(1, distinct), share)
 
     large = sets.where(F.col("n_shingles") > boundary).join(single, "id", "left_anti").select("id")
     full = kept(with_ids(texts, large, "id").dropDuplicates(["id"]).mapInArrow(_full_sets(n), "id long, tokens array<long>"))

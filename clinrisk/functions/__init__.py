@@ -5,11 +5,11 @@ from clinrisk.functions.columns import (
     STORE_NULL_MARKER,
     first_year,
     hash_order,
-    is_missing,
     map_codes,
     nan_to_null,
     null_if_in,
     parse_finite_number,
     signed_log1p,
+    strip,
     truncate_to_int,
 )

@@ -41,10 +41,9 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def is_missing(c, floating: bool = True) -> Column:
-    """True where the value is null, or NaN for floating columns."""
-    c = _col(c)
-    return (c.isNull() | F.isnan(c)) if floating else c.isNull()
+def strip(c) -> Column:
+    """Remove all white space around a text, tabs and line ends included."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\f\v"))
 
 
 def parse_finite_number(c) -> Column:
@@ -54,7 +53,7 @@ def parse_finite_number(c) -> Column:
     The pattern guard rejects forms Java accepts but a decimal reader does not,
     such as a trailing ``d``.
     """
-    t = F.trim(_col(c).cast("string"))
+    t = strip(_col(c).cast("string"))
     v = t.try_cast("double")
     return F.when(t.rlike(_DECIMAL_PATTERN) & (F.abs(v) < F.lit(float("inf"))), v)
 

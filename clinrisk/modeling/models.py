@@ -59,10 +59,11 @@ def training_input(df: DataFrame, key: str = "_id", label: str = "label", partit
     A feature table written from few rows may be one file, and tree growing
     would then run in one task; hashing by key spreads it over
     ``partitions`` (the cluster's default parallelism) deterministically, so
-    the same data, seed and cluster size give the same model.
+    the same data, seed and cluster size give the same model.  Rows are sorted
+    within each partition, since bagging draws them in order.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return ml_input(df.repartition(n, key), label)
+    return ml_input(df.repartition(n, key).sortWithinPartitions(key), label)
 
 
 def positive_score(column: str = "probability"):

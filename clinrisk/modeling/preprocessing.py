@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from clinrisk.functions import first_year, map_codes, nan_to_null
 from clinrisk.operators.cleaning import FenceStep, clean_label, fill_statistics, fill_values, sequential_fences
-from clinrisk.operators.encoding import indicator, indicator_name, minmax_expr, observed_levels
+from clinrisk.operators.encoding import indicator_name, indicators, minmax_expr, observed_levels
+from clinrisk.operators.quantiles import quantile_values
 from clinrisk.sources.feature_tables import FEATURES, with_feature_names
 from clinrisk.spec import TableSpec
 
@@ -64,8 +65,8 @@ class Preprocessing:
         fills = {**self.medians, **self.modes}
         return fill_values(df, fills, as_double=self.spec.numeric)
 
-    def feature_exprs(self) -> list:
-        """Feature expressions over imputed rows, in feature order."""
+    def feature_array(self):
+        """The features of an imputed row as one array, in feature order."""
         s = self.spec
         exprs = []
         for c in s.scaled:
@@ -78,14 +79,13 @@ class Preprocessing:
             if self.year_median is not None:
                 year = F.coalesce(year, F.lit(self.year_median))
             exprs.append(year)
-        for c in s.one_hot:
-            exprs += [indicator(c, lv).cast("double") for lv in self.levels.get(c, [])]
         # MLlib needs every element; a column with no train values at all becomes 0.
-        return [F.coalesce(e.cast("double"), F.lit(0.0)) for e in exprs]
+        plain = F.array(*[F.coalesce(e.cast("double"), F.lit(0.0)) for e in exprs]).cast("array<double>")
+        return F.concat(plain, *[indicators(c, self.levels[c]) for c in s.one_hot if self.levels.get(c)])
 
     def features(self, imputed: DataFrame, keep) -> DataFrame:
         """``keep`` columns plus the ordered ``features`` array (names as metadata)."""
-        out = imputed.select(*[F.col(c) for c in keep], F.array(*self.feature_exprs()).alias(FEATURES))
+        out = imputed.select(*[F.col(c) for c in keep], self.feature_array().alias(FEATURES))
         return with_feature_names(out, self.feature_names)
 
     def prepare(self, raw: DataFrame, keep) -> DataFrame:
@@ -171,10 +171,9 @@ def fit_preprocessing(spark: SparkSession, train_raw: DataFrame, test_raw: DataF
     for c in spec.scaled:
         x = nan_to_null(F.col(c).cast("double"))
         aggs += [F.min(x).alias(f"{c}__lo"), F.max(x).alias(f"{c}__hi")]
-    if spec.year_group_column:
-        aggs.append(F.median(first_year(spec.year_group_column)).alias("__year"))
     row = train.agg(*aggs).first()
     p.bounds = {c: (row[f"{c}__lo"], row[f"{c}__hi"]) for c in spec.scaled}
     if spec.year_group_column:
-        p.year_median = row["__year"]
+        years, _ = quantile_values(train, {"year": first_year(spec.year_group_column)}, [0.5])
+        p.year_median = years["year"][0] if years["year"] else None
     return FitResult(p, train, test, steps)

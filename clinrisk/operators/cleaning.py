@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from clinrisk.functions import STORE_NULL_MARKER, nan_to_null, null_if_in, parse_finite_number, truncate_to_int
+from clinrisk.operators.quantiles import quantile_values
 
 # Accuracy of approximate quantiles: rank error at most 1/accuracy of the rows.
 APPROX_ACCURACY = 10000
@@ -61,7 +62,7 @@ def column_kinds(df: DataFrame) -> list[tuple[str, int, str, str]]:
 # ---------------------------------------------------------------- imputation
 
 def median_values(df: DataFrame, columns, approx: bool = False) -> dict[str, float | None]:
-    """Median of the non-null values of each column, in one aggregate.
+    """Median of the non-null values of each column.
 
     Exact medians interpolate between the two middle values; the approximate
     form returns a value of the column whose rank is within 1/APPROX_ACCURACY.
@@ -69,12 +70,11 @@ def median_values(df: DataFrame, columns, approx: bool = False) -> dict[str, flo
     columns = list(columns)
     if not columns:
         return {}
-    aggs = []
-    for c in columns:
-        x = nan_to_null(F.col(c).cast("double"))
-        aggs.append((F.percentile_approx(x, 0.5, APPROX_ACCURACY) if approx else F.median(x)).alias(c))
-    row = df.agg(*aggs).first()
-    return {c: row[c] for c in columns}
+    values = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
+    if approx:
+        return df.agg(*[F.percentile_approx(x, 0.5, APPROX_ACCURACY).alias(c) for c, x in values.items()]).first().asDict()
+    found, _ = quantile_values(df, values, [0.5])
+    return {c: q[0] if q else None for c, q in found.items()}
 
 
 def mode_values(df: DataFrame, columns, unknown: str = "Unknown") -> dict[str, str]:
@@ -89,19 +89,8 @@ def mode_values(df: DataFrame, columns, unknown: str = "Unknown") -> dict[str, s
 
 def fill_statistics(df: DataFrame, numeric, categorical, unknown: str = "Unknown",
                     approx: bool = False) -> tuple[dict, dict]:
-    """Medians of ``numeric`` and modes of ``categorical`` in one aggregate."""
-    numeric, categorical = list(numeric), list(categorical)
-    aggs = []
-    for c in numeric:
-        x = nan_to_null(F.col(c).cast("double"))
-        aggs.append((F.percentile_approx(x, 0.5, APPROX_ACCURACY) if approx else F.median(x)).alias(f"m__{c}"))
-    aggs += [F.mode(F.col(c), True).alias(f"o__{c}") for c in categorical]
-    if not aggs:
-        return {}, {}
-    row = df.agg(*aggs).first()
-    medians = {c: row[f"m__{c}"] for c in numeric}
-    modes = {c: (row[f"o__{c}"] if row[f"o__{c}"] is not None else unknown) for c in categorical}
-    return medians, modes
+    """Medians of ``numeric`` and modes of ``categorical``."""
+    return median_values(df, numeric, approx), mode_values(df, categorical, unknown)
 
 
 def fill_values(df: DataFrame, fills: dict, as_double=()) -> DataFrame:
@@ -156,11 +145,10 @@ class EmptyColumnError(ValueError):
 
 def _quartiles(df: DataFrame, column: str, approx: bool):
     x = nan_to_null(F.col(column).cast("double"))
-    if approx:
-        q = F.percentile_approx(x, [0.25, 0.75], APPROX_ACCURACY)
-    else:
-        q = F.percentile(x, [0.25, 0.75])
-    row = df.agg(q.alias("q"), F.count(F.lit(1)).alias("n")).first()
+    if not approx:
+        found, rows = quantile_values(df, {column: x}, [0.25, 0.75])
+        return *(found[column] or [None, None]), rows
+    row = df.agg(F.percentile_approx(x, [0.25, 0.75], APPROX_ACCURACY).alias("q"), F.count(F.lit(1)).alias("n")).first()
     q1, q3 = (row["q"] or [None, None])
     return q1, q3, row["n"]
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinrisk.functions import nan_to_null
+from clinrisk.functions import nan_to_null, strip
 from clinrisk.operators.joins import join_small
 from clinrisk.operators.sampling import hash_cutoff, in_first
 from clinrisk.spec import ADMISSION_ATTRIBUTES, INFARCTION_PREFIXES, MEASUREMENT_ITEMS, PATIENT_ATTRIBUTES
@@ -23,7 +23,7 @@ DICTIONARY_ROWS = 100_000
 
 def normalised_code(c="icd_code"):
     """Diagnosis code with surrounding white space removed and letters upper-cased."""
-    return F.upper(F.trim(F.col(c)))
+    return F.upper(strip(c))
 
 
 def infarction_rows(diagnoses: DataFrame, prefixes=INFARCTION_PREFIXES) -> DataFrame:

@@ -8,19 +8,13 @@ level.  They are computed by one aggregate and applied as literals.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinrisk.functions import first_year, map_codes, nan_to_null, signed_log1p
 
-# Widest one-hot encoding accepted per column; wider columns are rejected at fit time.
-MAX_LEVELS = 512
-
-
-class TooManyLevelsError(ValueError):
-    """A one-hot column has more levels than the encoding accepts."""
-
-
 def map_values(df: DataFrame, column: str, mapping: dict, default: int = -1) -> DataFrame:
     """Replace ``column`` by its code: exact matches of ``mapping``, else ``default``."""
     return df.withColumn(column, map_codes(column, mapping, default))
@@ -31,12 +25,11 @@ def extract_year(df: DataFrame, source: str, target: str) -> DataFrame:
     return df.withColumn(target, first_year(source)).drop(source)
 
 
-def observed_levels(df: DataFrame, columns, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def observed_levels(df: DataFrame, columns) -> dict[str, list[str]]:
     """Distinct non-null values of each column, sorted by code point.
 
-    The distinct (column, level) pairs are counted per column first; only
-    when every column is within ``max_levels`` are the levels collected, so
-    at most ``len(columns) * max_levels`` values reach the driver.
+    An encoding has one indicator per level, so its levels are part of the
+    fitted preprocessing and come to the driver.
     """
     columns = list(columns)
     if not columns:
@@ -44,21 +37,10 @@ def observed_levels(df: DataFrame, columns, max_levels: int = MAX_LEVELS) -> dic
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in columns
     ]))
-    distinct = (
-        df.select(pairs.alias("p")).select("p.column_name", "p.level")
-        .where(F.col("level").isNotNull()).distinct()
-    ).persist()
-    try:
-        for row in distinct.groupBy("column_name").count().collect():
-            if row["count"] > max_levels:
-                raise TooManyLevelsError(
-                    f"column {row['column_name']!r} has {row['count']} levels, over {max_levels}"
-                )
-        out = {c: [] for c in columns}
-        for row in distinct.collect():
-            out[row["column_name"]].append(row["level"])
-    finally:
-        distinct.unpersist()
+    distinct = df.select(pairs.alias("p")).select("p.*").where(F.col("level").isNotNull()).distinct()
+    out = {c: [] for c in columns}
+    for row in distinct.toLocalIterator():
+        out[row["column_name"]].append(row["level"])
     return {c: sorted(v) for c, v in out.items()}
 
 
@@ -71,22 +53,19 @@ def indicator_name(column: str, level: str) -> str:
     return f"{column}_{level}"
 
 
-def indicator(column: str, level: str):
-    """1 when the value equals ``level`` byte for byte, else 0 (null included)."""
-    return F.coalesce((F.col(column) == F.lit(level)).cast("int"), F.lit(0))
+def level_array(levels: list[str]):
+    """The levels as one literal, so that a plan does not grow with them."""
+    return F.from_json(F.lit(json.dumps(levels)), "array<string>")
+
+
+def indicators(column: str, levels: list[str]):
+    """An array with 1.0 where the value equals the level byte for byte, else 0.0."""
+    return F.transform(level_array(levels), lambda lv: F.coalesce((F.col(column) == lv).cast("double"), F.lit(0.0)))
 
 
 def one_hot_long(df: DataFrame, key: str, kept: dict[str, list[str]]) -> DataFrame:
     """Long-form indicators: one row per record, column and kept level."""
-    entries = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(lv).alias("level"), indicator(c, lv).alias("value"))
-        for c, lvs in kept.items() for lv in lvs
-    ]
-    if not entries:
-        return df.sparkSession.createDataFrame([], f"{key} string, column_name string, level string, value int")
-    return df.select(F.col(key), F.explode(F.array(*entries)).alias("e")).select(
-        key, "e.column_name", "e.level", "e.value"
-    )
+    return align_indicators_long(df, key, kept, kept)
 
 
 def align_indicators_long(df: DataFrame, key: str, target: dict[str, list[str]], own: dict[str, list[str]]) -> DataFrame:
@@ -94,15 +73,17 @@ def align_indicators_long(df: DataFrame, key: str, target: dict[str, list[str]],
 
     ``own`` is the indicator set ``df`` was encoded with on its own.  A target
     indicator ``df``'s own encoding also has keeps its value; a missing one is
-    added as 0; indicators outside the target are dropped.
+    added as 0; indicators outside the target are dropped.  An empty target
+    gives no rows.
     """
-    entries = []
-    for c, lvs in target.items():
-        mine = set(own.get(c, []))
-        for lv in lvs:
-            v = indicator(c, lv) if lv in mine else F.lit(0)
-            entries.append(F.struct(F.lit(c).alias("column_name"), F.lit(lv).alias("level"), v.alias("value")))
-    return df.select(F.col(key), F.explode(F.array(*entries)).alias("e")).select(
+    def entries(c: str):
+        mine = level_array(sorted(set(own.get(c, [])) & set(target[c])))
+        value = F.when(F.array_contains(mine, F.col(c)), F.col(c))
+        return F.transform(level_array(target[c]), lambda lv: F.struct(
+            F.lit(c).alias("column_name"), lv.alias("level"), F.coalesce((value == lv).cast("int"), F.lit(0)).alias("value")))
+
+    none = F.array().cast("array<struct<column_name:string,level:string,value:int>>")
+    return df.select(F.col(key), F.explode(F.concat(none, *map(entries, target))).alias("e")).select(
         key, "e.column_name", "e.level", "e.value"
     )
 
@@ -163,8 +144,3 @@ def long_values(df: DataFrame, ids, values: dict, extra: dict | None = None) ->
         entries.append(F.struct(*fields))
     out = ["e.column_name", "e.value"] + [f"e.{k}" for k in extra]
     return df.select(*[F.col(i) for i in ids], F.explode(F.array(*entries)).alias("e")).select(*ids, *out)
-
-
-def assemble_array(columns) -> "F.Column":
-    """The features of a row as one ordered array of doubles."""
-    return F.array(*[F.col(c).cast("double") for c in columns])

@@ -19,18 +19,20 @@ def _ratio(num, den):
 
 def confusion_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """One row: tp, fp, fn, tn, accuracy, and precision, recall and F1 of class
-    1, each 0 when its denominator is 0."""
+    1, each 0 when its denominator is 0.  Accuracy is the share of rows whose
+    prediction equals the label, so a label such as 2 is never met by a 0."""
     y, p = F.col(label), F.col(prediction)
     counts = df.agg(
         F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y != 1) & (p == 1)).alias("fp"),
         F.count_if((y == 1) & (p != 1)).alias("fn"), F.count_if((y != 1) & (p != 1)).alias("tn"),
+        F.count_if(y == p).alias("equal"),
     )
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     precision = _ratio(tp, tp + fp)
     recall = _ratio(tp, tp + fn)
     return counts.select(
         "tp", "fp", "fn", "tn",
-        _ratio(tp + tn, tp + fp + fn + tn).alias("accuracy"),
+        _ratio(F.col("equal"), tp + fp + fn + tn).alias("accuracy"),
         precision.alias("precision_score"), recall.alias("recall_score"),
         _ratio(F.lit(2.0) * precision * recall, precision + recall).alias("f1_score"),
     )

@@ -17,9 +17,9 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from clinrisk.functions import nan_to_null
 from clinrisk.operators.cleaning import APPROX_ACCURACY
+from clinrisk.operators.quantiles import grouped_quantiles, quantile_values
 
-# Number of label values above which a grouped profile refuses to run.
-MAX_GROUPS = 1000
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def _x(c: str):
@@ -92,9 +92,13 @@ def _summary_entry(c: str, quantiles: str):
 def describe_numeric(df: DataFrame, columns, approx: bool = False) -> DataFrame:
     """count, mean, sample sd, min, quartiles (interpolated, or approximate) and max per column."""
     aggs = []
+    exact = {} if approx else quantile_values(df, {c: _x(c) for c in columns}, QUARTILES)[0]
     for c in columns:
         x = _x(c)
-        q = F.percentile_approx(x, [0.25, 0.5, 0.75], APPROX_ACCURACY) if approx else F.percentile(x, [0.25, 0.5, 0.75])
+        if approx:
+            q = F.percentile_approx(x, QUARTILES, APPROX_ACCURACY)
+        else:  # known by now; any aggregate of a literal is that literal
+            q = F.array(*(F.max(F.lit(v).cast("double")) for v in exact[c] or [None] * 3))
         aggs += [
             F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
             F.min(x).alias(f"{c}__min"), q.alias(f"{c}__q"), F.max(x).alias(f"{c}__max"),
@@ -102,66 +106,30 @@ def describe_numeric(df: DataFrame, columns, approx: bool = False) -> DataFrame:
     return _long(df.agg(*aggs), [_summary_entry(c, "{}__q") for c in columns])
 
 
-def _quartile_rows(df: DataFrame, columns, group: str | None):
-    aggs = [F.percentile(_x(c), [0.25, 0.5, 0.75]).alias(c) for c in columns]
-    if group is None:
-        return {None: df.agg(*aggs).first().asDict()}
-    grouped = df.where(F.col(group).isNotNull()).groupBy(group).agg(*aggs).limit(MAX_GROUPS + 1).collect()
-    if len(grouped) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} values of {group!r} to group by")
-    return {r[group]: r.asDict() for r in grouped}
-
-
 def box_stats(df: DataFrame, columns, group: str | None = None, factor: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (furthest values within ``factor`` IQR of the
     quartiles) and the number of values beyond the whiskers, per column
-    (and per value of ``group``).
+    (and per value of ``group``, however many there are).
 
-    Pass 1 fits the quartiles; pass 2 finds whiskers with the fences as
-    literals, looked up per group from a literal map rather than a join.
+    The quartiles are joined back to the values as a table, which Spark
+    broadcasts when it is small.
     """
-    fitted = _quartile_rows(df, columns, group)
-    key = F.col(group) if group else F.lit(0)
-    aggs = []
-    for c in columns:
-        lo_map, hi_map = [], []
-        for g, row in fitted.items():
-            q = row[c]
-            gk = g if group else 0
-            if q is None:
-                continue
-            iqr = q[2] - q[0]
-            lo_map += [F.lit(gk), F.lit(q[0] - factor * iqr)]
-            hi_map += [F.lit(gk), F.lit(q[2] + factor * iqr)]
-        if not lo_map:
-            aggs += [F.lit(None).cast("double").alias(f"{c}__lw"), F.lit(None).cast("double").alias(f"{c}__uw"),
-                     F.lit(0).cast("long").alias(f"{c}__out")]
-            continue
-        lo = F.create_map(*lo_map)[key]
-        hi = F.create_map(*hi_map)[key]
-        x = _x(c)
-        aggs += [
-            F.min(F.when(x >= lo, x)).alias(f"{c}__lw"),
-            F.max(F.when(x <= hi, x)).alias(f"{c}__uw"),
-            F.count_if((x < lo) | (x > hi)).alias(f"{c}__out"),
-        ]
-    src = df.where(F.col(group).isNotNull()) if group else df
-    whiskers = (src.groupBy(group).agg(*aggs) if group else src.agg(*aggs)).collect()
-    rows = []
-    for w in whiskers:
-        g = w[group] if group else None
-        for c in columns:
-            q = fitted[g][c]
-            if q is None:
-                if group:
-                    continue
-                q = [None, None, None]
-            base = [c] + ([g] if group else [])
-            rows.append(tuple(base + [q[0], q[1], q[2], w[f"{c}__lw"], w[f"{c}__uw"], int(w[f"{c}__out"])]))
-    schema = "column_name string, " + (f"{group} int, " if group else "") + (
-        "q1 double, median double, q3 double, lower_whisker double, upper_whisker double, n_outliers bigint"
+    keys = ["column_name"] + ([group] if group else [])
+    rows = df.where(F.col(group).isNotNull()) if group else df
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), _x(c).alias("x")) for c in columns])
+    values = rows.select(*keys[1:], F.explode(entries).alias("e")).select("e.column_name", *keys[1:], "e.x").where("x is not null")
+    q, x = F.col("q"), F.col("x")
+    low, high = q[0] - factor * (q[2] - q[0]), q[2] + factor * (q[2] - q[0])
+    found = values.join(grouped_quantiles(values, keys, QUARTILES), keys).groupBy(*keys).agg(
+        F.first(q[0]).alias("q1"), F.first(q[1]).alias("median"), F.first(q[2]).alias("q3"),
+        F.min(F.when(x >= low, x)).alias("lower_whisker"), F.max(F.when(x <= high, x)).alias("upper_whisker"),
+        F.count_if((x < low) | (x > high)).alias("n_outliers"),
     )
-    return df.sparkSession.createDataFrame(rows, schema)
+    if group:
+        return found
+    # A column without values has a row too.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return names.join(found, "column_name", "left").withColumn("n_outliers", F.coalesce("n_outliers", F.lit(0).cast("long")))
 
 
 def histogram(df: DataFrame, bins: dict[str, int]) -> DataFrame:

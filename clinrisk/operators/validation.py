@@ -34,7 +34,7 @@ def split_report(splits: dict[str, DataFrame], spec: TableSpec) -> tuple[bool, s
     """
     clauses = []
     for name, df in splits.items():
-        n, expected, ok = column_count(df, spec.measurement_count)
+        n, expected, ok = column_count(df, spec.column_count)
         if not ok:
             clauses.append(f"{name}: expected {expected} columns, found {n}")
     for name, df in splits.items():
@@ -70,6 +70,8 @@ def types_and_nulls(df: DataFrame, spec: TableSpec, null_tokens=CSV_NULL_TOKENS)
             missing = c.isNull()
         if kind in (INTEGER, DOUBLE) and not isinstance(t, NumericType):
             bad = ~missing & parse_finite_number(c).isNull()
+        elif kind in (INTEGER, DOUBLE) and isinstance(t, (DoubleType, FloatType)):
+            bad = ~missing & (F.abs(c) == float("inf"))
         else:
             bad = F.lit(False)
         aggs += [F.count_if(missing).alias(f"{name}__m"), F.count_if(bad).alias(f"{name}__u")]

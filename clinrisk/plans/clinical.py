@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.operators import cohort
-from clinrisk.operators.merging import latest_per_key, merge_latest, merge_max
+from clinrisk.operators.merging import merge_latest, merge_max
 from clinrisk.operators.profiling import missing_by_group
 from clinrisk.plans import training as stages
 from clinrisk.session import new_run_dir
@@ -47,7 +47,8 @@ def chartevents_quarantine(spark, tables_dir):
     root = f"{new_run_dir(spark, 'chartevents_quarantine')}/chart"
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(root)
-    return spark.read.parquet(f"{root}/outcome=quarantine").select(*chart.columns, "reason")
+    written = spark.read.schema(tagged.withColumn("outcome", outcome).schema).parquet(root)  # there may be no file
+    return written.where("outcome = 'quarantine'").select(*chart.columns, "reason")
 
 
 def labevents_latest_upsert(spark, tables_dir):
@@ -126,7 +127,3 @@ def refresh_maxima(spark: SparkSession, table: VersionedTable, labevents: DataFr
     updates = cohort.entity_max_features(labevents, chartevents)
     table.commit(merge_max(table.read(), updates, ["subject_id"], list(MEASUREMENTS)), version)
     return table.read(version)
-
-
-def latest_results(labs: DataFrame) -> DataFrame:
-    return latest_per_key(labs, LAB_KEYS, LAB_ORDER)

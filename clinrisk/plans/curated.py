@@ -224,7 +224,7 @@ def validate_column_count(spark, tables_dir):
     raw = _raw(spark, tables_dir)
     rows = []
     for name, df in (("stored", raw), ("scanned", scan(raw, HEART.stray))):
-        n, expected, ok = validation.column_count(df, HEART.measurement_count)
+        n, expected, ok = validation.column_count(df, HEART.column_count)
         rows.append((name, n, expected, ok))
     return spark.createDataFrame(rows, "table_name string, column_count int, expected int, passed boolean")
 

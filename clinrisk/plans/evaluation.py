@@ -12,16 +12,17 @@ from clinrisk.operators.metrics import GateError, champion_challenger
 
 
 def gate_and_save(spark: SparkSession, train_predictions: DataFrame, threshold: float,
-                  save: Callable[[], None], label: str = "label", prediction: str = "prediction") -> DataFrame:
+                  save: Callable[[], None], report_path: str, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Training accuracy against ``threshold`` (inclusive).  ``save`` runs only
-    when the gate passes; otherwise :class:`GateError` is raised after the
-    report row is computed."""
+    when the gate passes; otherwise :class:`GateError` is raised.  Either way the
+    report row is written to ``report_path`` first."""
     acc = train_predictions.agg(
         F.coalesce(F.avg((F.col(label) == F.col(prediction)).cast("double")), F.lit(0.0)).alias("a")
     ).first()["a"]
     passed = acc >= threshold
     report = spark.createDataFrame([(float(acc), float(threshold), passed)],
                                    "train_accuracy double, threshold double, passed boolean")
+    report.coalesce(1).write.json(report_path)
     if not passed:
         raise GateError(f"training accuracy {acc:.4f} is below {threshold}")
     save()

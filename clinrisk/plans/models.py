@@ -144,11 +144,11 @@ def compare_models(spark, tables_dir):
         scored = estimator.fit(train).transform(test).select(
             HEART.key, "label", F.col("prediction").cast("int").alias("prediction"),
             positive_score(score_col).alias("score"),
-        )
+        ).cache()
         m = confusion_metrics(scored, "label", "prediction").select(
             "accuracy", "precision_score", "recall_score", "f1_score"
         )
-        auc = roc_auc(scored, "label", "score").select(F.coalesce("auc", F.lit(0.5)).alias("auc"))
+        auc = roc_auc(scored, "label", "score").select("auc")
         row = m.first().asDict()
         row["auc"] = auc.first()["auc"]
         part = spark.createDataFrame([(name, row["accuracy"], row["precision_score"], row["recall_score"],
@@ -156,6 +156,8 @@ def compare_models(spark, tables_dir):
                                      "model string, accuracy double, precision_score double, "
                                      "recall_score double, f1_score double, auc double")
         results = part if results is None else results.unionByName(part)
+        scored.unpersist()
+    train.unpersist()
     return results
 
 

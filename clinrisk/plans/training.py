@@ -153,12 +153,13 @@ def train_stage(spark: SparkSession, layout: TrainingLayout, preprocessing: Prep
 
 
 def training_run(spark: SparkSession, collection: DataFrame, layout: TrainingLayout, spec: TableSpec = HEART,
-                 settings: ForestSettings = ForestSettings()) -> DataFrame:
+                 settings: ForestSettings = ForestSettings(), fence: bool = True) -> DataFrame:
     """The whole job.  One row: test metrics, training accuracy and the row
-    counts of the prepared train and test tables."""
+    counts of the prepared train and test tables.  ``fence`` switches the
+    removal of outliers from the train rows."""
     ingest_split(collection, layout, spec)
     validation_stage(spark, layout, spec)
-    transformed = transform_stage(spark, layout, spec)
+    transformed = transform_stage(spark, layout, spec, fence)
     trained = train_stage(spark, layout, transformed.preprocessing, settings, spec=spec)
     m = trained.metrics.first()
     counts = (read_feature_table(spark, layout.features_train).count(),

@@ -39,7 +39,7 @@ class TableSpec:
         return [c for c, _ in self.columns]
 
     @property
-    def measurement_count(self) -> int:
+    def column_count(self) -> int:
         return len(self.columns)
 
     def kind(self, name: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DateType, DoubleType, FloatType, LongType, StructField, StructType
 
 from clinrisk.modeling.bundle import Bundle
 from clinrisk.operators.merging import max_per_key, merge_latest, merge_max
@@ -44,8 +44,8 @@ def dedup_ingest(spark: SparkSession, source: str, schema: StructType, target: s
 
     Each micro-batch is reduced to its distinct rows (combined map-side, so a
     row repeated many times never meets whole in one task), then anti-joined
-    with the rows already written for the same dates; the date equality lets
-    the join read only those date folders.  Each batch writes its own folder
+    with the rows already written for the same dates; the batch's own dates,
+    as literals, keep all other date folders unread.  Each batch writes its own folder
     ``batch=<id>`` (partitioned by date inside), replaced whole when a batch
     is replayed, so the checkpoint keeps the job exactly-once.  No per-row
     state is kept.
@@ -56,8 +56,11 @@ def dedup_ingest(spark: SparkSession, source: str, schema: StructType, target: s
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         fresh = batch.select(*names).distinct().withColumn(part_col, F.to_date(F.col(ts_col)))
-        if _has_rows(session, target):
-            seen = session.read.parquet(target).where(F.col("batch") < F.lit(batch_id)).select(*names, part_col)
+        dates = [row[0] for row in batch.select(F.to_date(F.col(ts_col))).distinct().collect()]
+        if dates and _has_rows(session, target):
+            stored = StructType([*schema.fields, StructField(part_col, DateType()), StructField("batch", LongType())])
+            seen = session.read.schema(stored).parquet(target).where(
+                (F.col("batch") < F.lit(batch_id)) & F.col(part_col).isin(dates)).select(*names, part_col)
             same = [fresh[part_col] == seen[part_col]] + [fresh[c].eqNullSafe(seen[c]) for c in names]
             fresh = fresh.join(seen, same, "left_anti")
         # The batch's own folder is replaced whole, so a replay rewrites it.
@@ -79,7 +82,7 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
 
 def read_ingested(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """The ingested table (only files the sink committed)."""
-    return spark.read.parquet(target).select(*schema.names)
+    return spark.read.schema(schema).parquet(target).select(*schema.names)
 
 
 # ------------------------------------------------------------------ keyed upserts

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinrisk.functions import first_year, map_codes
-from clinrisk.operators import encoding, metrics, profiling, validation
+from clinrisk.operators import cleaning, encoding, metrics, profiling, validation
 from clinrisk.spec import HEART
 
 
@@ -27,10 +27,40 @@ def test_one_hot_drops_first_level(spark):
     assert [rows[(k, "c")] for k in "1234"] == [0, 0, 1, 0]
 
 
-def test_too_many_levels_is_rejected(spark):
-    df = spark.range(20).select(F.col("id").cast("string").alias("r"))
-    with pytest.raises(encoding.TooManyLevelsError):
-        encoding.observed_levels(df, ["r"], max_levels=10)
+def test_thousands_of_levels_are_encoded(spark):
+    df = spark.range(2000).select(F.col("id").cast("string").alias("k"), F.format_string("%04d", "id").alias("r"))
+    levels = encoding.indicator_levels(encoding.observed_levels(df, ["r"]))
+    assert len(levels["r"]) == 1999
+    rows = encoding.one_hot_long(df.where("k in ('0', '1', '2')"), "k", levels)
+    assert rows.count() == 3 * 1999
+    assert sorted((x.k, x.level) for x in rows.where("value = 1").collect()) == [("1", "0001"), ("2", "0002")]
+
+
+def test_alignment_to_no_level_gives_no_row(spark):
+    df = spark.createDataFrame([("1", "b")], "k string, r string")
+    assert encoding.align_indicators_long(df, "k", {"r": []}, {"r": ["b"]}).count() == 0
+
+
+def test_box_plots_of_thousands_of_labels(spark):
+    df = spark.range(8000).select((F.col("id") % 2000).cast("int").alias("g"), F.floor(F.col("id") / 2000).cast("double").alias("v"))
+    rows = profiling.box_stats(df, ["v"], "g").collect()
+    assert len(rows) == 2000 and {(r.q1, r.median, r.q3, r.n_outliers) for r in rows} == {(0.75, 1.5, 2.25, 0)}
+
+
+def test_accuracy_counts_equal_values_only(spark):
+    df = spark.createDataFrame([(1, 1), (2, 0), (-1, 0), (0, 0)], "label int, prediction int")
+    assert metrics.confusion_metrics(df).first().accuracy == 0.5
+
+
+def test_labels_and_codes_lose_all_white_space(spark):
+    df = spark.createDataFrame([("\t1\n",), (" 0",), ("yes",)], "l string")
+    assert [r.l for r in cleaning.clean_label(df, "l").collect()] == [1, 0]
+
+
+def test_stored_infinity_is_unparseable(spark):
+    df = spark.createDataFrame([(float("inf"),), (1.0,), (None,), (float("nan"),)], "glucose_max double")
+    row = validation.types_and_nulls(df, HEART).where("column_name = 'glucose_max'").first()
+    assert (row.missing, row.unparseable) == (2, 1)
 
 
 def test_alignment_to_train_levels(spark):

@@ -62,6 +62,24 @@ def test_forest_accuracy_and_bundle_round_trip(spark, prepared):
     assert bundle.score_raw(raw, [HEART.key]).count() == raw.count()
 
 
+def test_forest_does_not_depend_on_row_order(prepared):
+    _, out = prepared
+    risks = []
+    for order in (F.col(HEART.key), F.md5(HEART.key)):
+        shuffled = out.train.repartition(3, order).sortWithinPartitions(order)
+        scored = score(fit_forest(shuffled, SMALL), out.test, [HEART.key])
+        risks.append(sorted((r[HEART.key], r.risk_score) for r in scored.collect()))
+    assert risks[0] == risks[1]
+
+
+def test_training_run_without_fences_keeps_more_rows(spark, sf0001, tmp_path):
+    docs = read_table(spark, sf0001, "heart_records")
+    with_fences, without = (stages.training_run(spark, docs, stages.TrainingLayout(f"{tmp_path}/{fence}"), settings=SMALL, fence=fence).first()
+                            for fence in (True, False))
+    assert without.train_rows > with_fences.train_rows and without.test_rows == with_fences.test_rows
+    assert with_fences.train_accuracy >= 0.6
+
+
 def test_gate_saves_nothing_when_failing(spark, prepared, tmp_path):
     layout, out = prepared
     failing = stages.TrainingLayout(str(tmp_path))

@@ -76,3 +76,14 @@ def test_dedup_ingest_replayed_batch_changes_nothing(spark, sf0001, scratch):
     out = jobs.read_ingested(spark, f"{scratch}/out", schema)
     assert out.count() == chart.distinct().count()
     assert out.exceptAll(chart.distinct()).count() == 0
+
+
+def test_dedup_ingest_survives_an_empty_first_file(spark, sf0001, scratch):
+    schema = DECLARED_SCHEMAS["chartevents"]
+    chart = read_table(spark, sf0001, "chartevents").select(*schema.names).limit(200)
+    inbox = f"{scratch}/inbox"
+    _drop_files(chart.limit(0), inbox, 1)
+    jobs.dedup_ingest(spark, inbox, schema, f"{scratch}/out", f"{scratch}/ckpt")
+    _drop_files(chart, inbox, 1)
+    jobs.dedup_ingest(spark, inbox, schema, f"{scratch}/out", f"{scratch}/ckpt")
+    assert jobs.read_ingested(spark, f"{scratch}/out", schema).count() == chart.distinct().count()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinrisk.llm.wordstream import ALPHANUMERIC, Words, utf8, words
+from clinrisk.llm.wordstream import ALPHANUMERIC, utf8, words
 
 #: Wording of common licence notices.
 TEMPLATES = {
@@ -92,10 +92,19 @@ def _stretches(places: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 
 
 def notices(text: np.ndarray, templates: dict[str, np.ndarray], coverage: float) -> list[tuple[str, float, int, int]]:
-    """(name, coverage, first word, word after the last) of the notices in a text."""
+    """(name, coverage, first word, word after the last) of the notices in a text.
+
+    Words are numbers from 0, and -1 in a text for a word of no template.  Only
+    templates enough of whose words occur somewhere in the text are aligned.
+    """
     found = []
+    shared = np.flatnonzero(text >= 0)
+    present = np.zeros(1 + max((int(t.max()) for t in templates.values() if len(t)), default=0), bool)
+    present[text[shared]] = True
     for name, template in templates.items():
-        places = np.flatnonzero(np.isin(text, template))
+        if not len(template) or present[np.unique(template)].mean() < coverage - 1e-9:
+            continue
+        places = shared[np.isin(text[shared], template)]
         for low, high in _stretches(places, len(template)):
             own = places[low:high]
             if len(np.unique(text[own])) < coverage * len(np.unique(template)) - 1e-9:
@@ -118,22 +127,24 @@ def notices(text: np.ndarray, templates: dict[str, np.ndarray], coverage: float)
 def _scanned(templates: dict[str, str], coverage: float):
     stream = utf8(pa.array(templates.values(), pa.large_string()))
     found = words(*stream, ALPHANUMERIC)
-    known = {name: found.hashes[found.first[i] : found.first[i + 1]] for i, name in enumerate(templates)}
-    rare = np.unique(np.concatenate([*known.values(), np.empty(0, np.uint64)]))
+    vocabulary, number = np.unique(found.hashes, return_inverse=True)
+    known = {name: number[found.first[i] : found.first[i + 1]] for i, name in enumerate(templates)}
     least = min((coverage * len(np.unique(t)) for t in known.values()), default=0)
     kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("stop", pa.int32())]))
 
-    def hits(own: Words, i: int) -> list[dict]:
-        text = own.hashes[own.first[i] : own.first[i + 1]]
+    def hits(text: np.ndarray) -> list[dict]:
         return [dict(zip(("license", "coverage", "start", "stop"), n, strict=True)) for n in notices(text, known, coverage)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = words(*utf8(batch.column(1)), ALPHANUMERIC)
-            at = np.minimum(np.searchsorted(rare, own.hashes), max(0, len(rare) - 1))
-            template_words = np.append(0, np.cumsum(rare[at] == own.hashes if len(rare) else np.zeros(len(at), bool)))
+            text = np.full(len(own.hashes), -1)
+            if len(vocabulary):
+                at = np.minimum(np.searchsorted(vocabulary, own.hashes), len(vocabulary) - 1)
+                text = np.where(vocabulary[at] == own.hashes, at, -1)
+            template_words = np.append(0, np.cumsum(text >= 0))
             enough = np.diff(template_words[own.first]) >= max(1, least)  # else no template can be covered
-            out = [hits(own, i) if enough[i] else [] for i in range(len(batch))]
+            out = [hits(text[own.first[i] : own.first[i + 1]]) if enough[i] else [] for i in range(len(batch))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, kind)], ["id", "notices"])
     return run
 

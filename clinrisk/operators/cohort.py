@@ -9,16 +9,12 @@ or an equi-join on the patient id whose sides are unique per patient.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinrisk.functions import nan_to_null, strip
-from clinrisk.operators.joins import join_small
+from clinrisk.functions import hash_order, map_codes, nan_to_null, strip
 from clinrisk.operators.sampling import hash_cutoff, in_first
-from clinrisk.spec import ADMISSION_ATTRIBUTES, INFARCTION_PREFIXES, MEASUREMENT_ITEMS, PATIENT_ATTRIBUTES
-
-# Size bound for the item dictionary before it is broadcast.
-DICTIONARY_ROWS = 100_000
+from clinrisk.spec import ADMISSION_ATTRIBUTES, GENDER_CODES, INFARCTION_PREFIXES, MEASUREMENT_ITEMS, PATIENT_ATTRIBUTES
 
 
 def normalised_code(c="icd_code"):
@@ -57,7 +53,36 @@ def balanced_controls(patients: DataFrame, cases: DataFrame, seed=42, key: str =
     )
 
 
-def _measurement_rows(table: DataFrame, source: str, items=MEASUREMENT_ITEMS) -> DataFrame | None:
+def matched_controls(patients: DataFrame, cases: DataFrame, seed=42, key: str = "subject_id") -> DataFrame:
+    """Cases (label 1) and, for each group of equal gender code and age band, as
+    many non-case patients (label 0), the first in hashed order.
+
+    Only the hash range that holds a group's last control is ranked row by row;
+    of the ranges before it every patient is taken.  So a group that holds most
+    patients still spreads over many tasks.
+    """
+    group = ["gender", "age_band"]
+    people = patients.select(key, map_codes("gender", GENDER_CODES, -1).alias("gender"),
+                             F.floor(F.col("anchor_age") / 10).cast("int").alias("age_band")).dropDuplicates([key])
+    case_ids = cases.select(key).distinct()
+    chosen = case_ids.join(people, key, "left").withColumn("gender", F.coalesce("gender", F.lit(-1)))
+    # A null band is a band of its own; as text it joins like the others.
+    name = F.concat_ws(":", "gender", F.coalesce(F.col("age_band").cast("string"), F.lit("none")))
+    pool = people.join(case_ids, key, "left_anti").withColumn("group", name).withColumn("h", hash_order(key, seed)).withColumn(
+        "range", F.substring("h", 1, 4))
+    wanted = chosen.groupBy(name.alias("group")).agg(F.count(F.lit(1)).alias("k"))
+    earlier = Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = pool.groupBy("group", "range").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(wanted, "group").where("before < k").select(
+        "group", "range", (F.col("k") - F.col("before")).alias("room"))
+    in_range = F.row_number().over(Window.partitionBy("group", "range").orderBy("h", key))
+    controls = pool.join(ranges, ["group", "range"]).withColumn("place", in_range).where("place <= room")
+    return chosen.select(key, F.lit(1).alias("heart_flag"), *group).unionByName(
+        controls.select(key, F.lit(0).alias("heart_flag"), *group))
+
+
+def measurement_rows(table: DataFrame, source: str, items=MEASUREMENT_ITEMS) -> DataFrame | None:
+    """(subject_id, feature, v): the present values of ``source``'s curated items."""
     pairs = [(feature, item) for feature, src, ids in items if src == source for item in ids]
     if not pairs:
         return None
@@ -72,12 +97,16 @@ def _measurement_rows(table: DataFrame, source: str, items=MEASUREMENT_ITEMS) ->
 def entity_max_features(labevents: DataFrame, chartevents: DataFrame, items=MEASUREMENT_ITEMS) -> DataFrame:
     """Per subject, the largest value of each curated measurement over all its
     rows (null and NaN ignored); one aggregate over both tables."""
-    parts = [p for p in (_measurement_rows(labevents, "labevents", items),
-                         _measurement_rows(chartevents, "chartevents", items)) if p is not None]
+    parts = [p for p in (measurement_rows(labevents, "labevents", items),
+                         measurement_rows(chartevents, "chartevents", items)) if p is not None]
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    features = [f for f, _, _ in items]
+    return maxima_per_subject(rows, items)
+
+
+def maxima_per_subject(rows: DataFrame, items=MEASUREMENT_ITEMS) -> DataFrame:
+    """Per subject, the largest value of each curated measurement of its rows."""
     return rows.groupBy("subject_id").agg(
-        *[F.max(F.when(F.col("feature") == f, F.col("v"))).alias(f) for f in features]
+        *[F.max(F.when(F.col("feature") == f, F.col("v"))).alias(f) for f, _, _ in items]
     )
 
 
@@ -128,7 +157,7 @@ def quarantine_reasons(chart: DataFrame, items: DataFrame, admissions: DataFrame
     d = items.select(F.col("itemid").alias("__item"), F.col("param_type").alias("__param"))
     a = admissions.select(F.col("hadm_id").alias("__hadm"), F.col("subject_id").alias("__subject"),
                           F.col("admittime").alias("__in"), F.col("dischtime").alias("__out"))
-    joined = join_small(chart, d, chart["itemid"] == d["__item"], "left", DICTIONARY_ROWS)
+    joined = chart.join(d, chart["itemid"] == d["__item"], "left")
     joined = joined.join(a, joined["hadm_id"] == a["__hadm"], "left")
     v = F.col("valuenum")
     reason = (

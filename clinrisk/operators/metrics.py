@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinrisk.operators.ordering import running_totals_before
+from clinrisk.session import shared_root
 
 
 class GateError(RuntimeError):
@@ -48,7 +49,7 @@ def check_gate(value: float, threshold: float) -> bool:
     return value >= threshold
 
 
-def roc_auc(df: DataFrame, label: str, score: str, buckets: int = 64) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
     """Area under the ROC curve with tied scores counted one half.
 
     Counts positives and negatives per distinct score, then adds, for every
@@ -60,7 +61,8 @@ def roc_auc(df: DataFrame, label: str, score: str, buckets: int = 64) -> DataFra
     per_score = rows.groupBy(F.col(score).cast("double").alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
-    ranked = running_totals_before(per_score, "s", ["neg"], buckets)
+    shared_root(df.sparkSession)  # makes sure that a checkpoint folder is set
+    ranked = running_totals_before(per_score.checkpoint(), "s", ["neg"])  # the rows are scored once
     total = ranked.agg(
         F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)).alias("u"),
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),

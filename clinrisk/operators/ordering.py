@@ -1,43 +1,31 @@
 """Running totals over a sorted column without a one-task window.
 
-Rows are cut into buckets at approximate quantiles of the sort column; each
-bucket's totals (one row per bucket) give the offset of the bucket, and a
-window partitioned by bucket finishes the running sum.  The work spreads over
-as many tasks as there are buckets, and the result is exact.
+Rows are cut into ranges at approximate quantiles of the sort column, as many as
+a shuffle has partitions.  Each range's totals give what comes before it, and a
+window inside the range finishes the running sum.  The result is exact.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_totals_before(df: DataFrame, order_col: str, value_cols, buckets: int = 64) -> DataFrame:
+def running_totals_before(df: DataFrame, order_col: str, value_cols, by=()) -> DataFrame:
     """Add ``<value>_before``: the sum of ``value`` over rows with a smaller
-    ``order_col``.  ``order_col`` must be unique (pre-aggregate ties)."""
-    value_cols = list(value_cols)
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = df.agg(F.percentile_approx(F.col(order_col), probs, 10000).alias("s")).first()["s"] or []
-    splits = sorted(set(splits))
-    if splits:
-        arr = F.array(*[F.lit(s) for s in splits])
-        bucket = F.size(F.filter(arr, lambda s: s < F.col(order_col)))
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("__bucket", bucket.cast("int"))
-    totals = tagged.groupBy("__bucket").agg(*[F.sum(v).alias(v) for v in value_cols]).collect()
-    offsets = {v: {} for v in value_cols}
-    for v in value_cols:
-        seen = 0
-        for row in sorted(totals, key=lambda r: r["__bucket"]):
-            offsets[v][row["__bucket"]] = seen
-            seen += row[v] or 0
-    w = Window.partitionBy("__bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = tagged
-    for v in value_cols:
-        pairs = []
-        for b, off in offsets[v].items():
-            pairs += [F.lit(b), F.lit(off)]
-        offset = F.create_map(*pairs)[F.col("__bucket")] if pairs else F.lit(0)
-        out = out.withColumn(f"{v}_before", F.coalesce(F.sum(v).over(w), F.lit(0)) + offset)
-    return out.drop("__bucket")
+    ``order_col`` and equal ``by`` columns.  ``order_col`` is a double without
+    nulls and, within ``by``, unique (pre-aggregate ties)."""
+    by, value_cols = list(by), list(value_cols)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = df.agg(F.percentile_approx(order_col, [i / parts for i in range(1, parts)] or [0.5], 10000)).first()[0] or [0.0]
+    infinity = float("inf")
+    ranges = Bucketizer(splits=[-infinity, *sorted(set(cuts) - {infinity, -infinity} or {0.0}), infinity],
+                        inputCol=order_col, outputCol="__range")
+    tagged = ranges.transform(df)
+    earlier = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy(*by, "__range").agg(*[F.sum(v).alias(v) for v in value_cols])
+    starts = totals.select(*by, "__range", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"__{v}_start") for v in value_cols])
+    inside = Window.partitionBy(*by, "__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return tagged.join(starts, [*by, "__range"]).select(*df.columns, *[
+        (F.coalesce(F.sum(v).over(inside), F.lit(0)) + F.col(f"__{v}_start")).alias(f"{v}_before") for v in value_cols])

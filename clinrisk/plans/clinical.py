@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.operators import cohort
-from clinrisk.operators.merging import merge_latest, merge_max
+from clinrisk.operators.merging import latest_per_key, max_per_key
 from clinrisk.operators.profiling import missing_by_group
 from clinrisk.plans import training as stages
 from clinrisk.session import new_run_dir
 from clinrisk.sources.clinical import DECLARED_SCHEMAS, load_extract, read_declared
-from clinrisk.sources.keyed_table import VersionedTable
+from clinrisk.sources.keyed_table import KeyedTable
 from clinrisk.spec import CATEGORICAL, HEART, MEASUREMENTS, NUMERIC, SPLIT_SEED
 
 # A lab result is replaced by one stored later; ties go to the larger id.
@@ -55,11 +55,9 @@ def labevents_latest_upsert(spark, tables_dir):
     """Merge the lab results into the current-results table by specimen and
     item, keeping the latest stored result of each."""
     (labs,) = _tables(spark, tables_dir, "labevents")
-    table = VersionedTable(spark, f"{new_run_dir(spark, 'labevents_latest_upsert')}/current_results")
-    merged = merge_latest(table.read(), labs, LAB_KEYS, LAB_ORDER)
-    version = (table.latest_version() or 0) + 1
-    table.commit(merged, version)
-    return table.read(version).select(*DECLARED_SCHEMAS["labevents"].names)
+    table = KeyedTable(spark, f"{new_run_dir(spark, 'labevents_latest_upsert')}/current_results", LAB_KEYS)
+    table.merge(labs, lambda rows: latest_per_key(rows, LAB_KEYS, LAB_ORDER), (table.latest_version() or 0) + 1)
+    return table.read().select(*DECLARED_SCHEMAS["labevents"].names)
 
 
 def cohort_by_code_prefix(spark, tables_dir):
@@ -72,6 +70,12 @@ def balanced_controls(spark, tables_dir):
     return cohort.balanced_controls(patients, cohort.cohort_by_code_prefix(diagnoses), SPLIT_SEED)
 
 
+def cohort_matched_controls(spark, tables_dir):
+    """Cases, and controls matched to them on gender and age band."""
+    patients, diagnoses = _tables(spark, tables_dir, "patients", "diagnoses_icd")
+    return cohort.matched_controls(patients, cohort.cohort_by_code_prefix(diagnoses), SPLIT_SEED)
+
+
 def entity_max_features(spark, tables_dir):
     labs, chart = _tables(spark, tables_dir, "labevents", "chartevents")
     return cohort.entity_max_features(labs, chart)
@@ -119,11 +123,11 @@ def cohort_training_run(spark, tables_dir):
 
 # ------------------------------------------------------------------ incremental maxima
 
-def refresh_maxima(spark: SparkSession, table: VersionedTable, labevents: DataFrame, chartevents: DataFrame,
+def refresh_maxima(spark: SparkSession, table: KeyedTable, labevents: DataFrame, chartevents: DataFrame,
                    version: int) -> DataFrame:
     """Merge the maxima of newly arrived rows into the stored per-patient
     maxima: the larger of old and new, new subjects inserted.  Re-merging the
     same rows changes nothing."""
     updates = cohort.entity_max_features(labevents, chartevents)
-    table.commit(merge_max(table.read(), updates, ["subject_id"], list(MEASUREMENTS)), version)
+    table.merge(updates, lambda rows: max_per_key(rows, ["subject_id"], MEASUREMENTS), version)
     return table.read(version)

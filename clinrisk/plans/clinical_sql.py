@@ -44,6 +44,20 @@ _LABELLED_SUBJECTS = (
 
 BALANCED_LABELS_SQL = _LABELLED_SUBJECTS
 
+MATCHED_CONTROLS_SQL = f"""
+WITH cases AS (SELECT DISTINCT subject_id FROM diagnoses_icd WHERE {_MATCH}),
+people AS (SELECT DISTINCT subject_id, CASE gender WHEN 'F' THEN 0 WHEN 'M' THEN 1 ELSE -1 END AS gender,
+           CAST(floor(anchor_age / 10) AS INTEGER) AS age_band FROM patients),
+chosen AS (SELECT subject_id, coalesce(gender, -1) AS gender, age_band FROM cases LEFT JOIN people USING (subject_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY gender, age_band
+           ORDER BY md5('42:' || CAST(subject_id AS VARCHAR)), subject_id) AS place
+           FROM people WHERE subject_id NOT IN (SELECT subject_id FROM cases))
+SELECT subject_id, 1 AS heart_flag, gender, age_band FROM chosen
+UNION ALL
+SELECT subject_id, 0, gender, age_band FROM ranked r WHERE place <= (
+    SELECT count(*) FROM chosen c WHERE c.gender = r.gender AND c.age_band IS NOT DISTINCT FROM r.age_band)
+"""
+
 PATIENT_MAXIMA_SQL = _maxima()
 
 VITAL_MAXIMA_SQL = (
@@ -130,3 +144,48 @@ def _request_status() -> str:
 
 
 REQUEST_STATUS_SQL = _request_status()
+
+ANSWER_LATENCY_SQL = """
+SELECT batch_id, count(*) AS answers, max(written_at) AS last_written_at, quantile_cont(x, 0.5) AS median_seconds,
+       quantile_cont(x, 0.95) AS p95_seconds, max(x) AS max_seconds
+FROM (SELECT *, (epoch_us(written_at) - epoch_us(received_at)) / 1e6 AS x,
+             row_number() OVER (PARTITION BY request_id, received_at ORDER BY written_at, write_id) AS place
+      FROM scoring_log WHERE written_at IS NOT NULL)
+WHERE place = 1 GROUP BY batch_id
+"""
+
+
+def _drift() -> str:
+    numbers = [*MEASUREMENTS, "anchor_age"]
+
+    def long(table: str, month: str) -> str:
+        parts = [f"SELECT {month} AS month, '{c}' AS feature, CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END AS x, "
+                 f"NULL::VARCHAR AS level FROM {table}" for c in numbers]
+        parts += [f"SELECT {month}, '{c}', NULL, CASE WHEN {c} NOT IN ({_TOKENS}) THEN {c} END FROM {table}" for c in _CATEGORICAL]
+        return " UNION ALL ".join(parts)
+
+    # Every value of either side is tried as the point to compare at.
+    return f"""
+WITH new AS MATERIALIZED ({long("scoring_requests", "CAST(date_trunc('month', received_at) AS DATE)")}),
+old AS MATERIALIZED ({long("heart_records", "NULL")}),
+total AS (SELECT month, feature, count(*) AS requests, count(coalesce(x::VARCHAR, level)) AS n FROM new GROUP BY ALL),
+seen AS (SELECT feature, count(*) AS rows, count(coalesce(x::VARCHAR, level)) AS m FROM old GROUP BY ALL),
+points AS (SELECT DISTINCT t.month, t.feature, v.x FROM total t JOIN (SELECT feature, x FROM new UNION SELECT feature, x FROM old) v
+           USING (feature) WHERE v.x IS NOT NULL),
+a AS (SELECT month, feature, x, count(*) AS c FROM new GROUP BY ALL), b AS (SELECT feature, x, count(*) AS c FROM old GROUP BY ALL),
+sums AS (SELECT p.month, p.feature, sum(coalesce(a.c, 0)) OVER w AS i, sum(coalesce(b.c, 0)) OVER w AS j FROM points p
+         LEFT JOIN a ON a.month = p.month AND a.feature = p.feature AND a.x = p.x LEFT JOIN b ON b.feature = p.feature AND b.x = p.x
+         WINDOW w AS (PARTITION BY p.month, p.feature ORDER BY p.x)),
+levels AS (SELECT t.month, t.feature, v.level, (SELECT count(*) FROM new n WHERE n.month = t.month AND n.feature = t.feature AND n.level = v.level) AS i,
+           (SELECT count(*) FROM old o WHERE o.feature = t.feature AND o.level = v.level) AS j
+           FROM total t JOIN (SELECT feature, level FROM new UNION SELECT feature, level FROM old) v USING (feature) WHERE v.level IS NOT NULL),
+gaps AS (SELECT month, feature, max(abs(i / n - j / m)) AS drift FROM sums JOIN total USING (month, feature) JOIN seen USING (feature)
+         WHERE n > 0 AND m > 0 GROUP BY ALL
+         UNION ALL SELECT month, feature, sum(abs(i / n - j / m)) / 2 FROM levels JOIN total USING (month, feature) JOIN seen USING (feature)
+         WHERE n > 0 AND m > 0 GROUP BY ALL)
+SELECT month, feature, requests, 1 - n / requests AS missing_share, 1 - m / rows AS training_missing_share, drift
+FROM total JOIN seen USING (feature) LEFT JOIN gaps USING (month, feature)
+"""
+
+
+FEATURE_DRIFT_SQL = _drift()

@@ -40,6 +40,23 @@ def _split_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.train_test_split(_docs(spark, tables_dir), HEART.key, SPLIT_SEED, TEST_RATIO)
 
 
+def collection_dedup(spark, tables_dir):
+    """Write the collection without documents that repeat another one in all but
+    the id; per kept document, how many there were and whether they fell into both splits."""
+    raw = _raw(spark, tables_dir)
+    docs = scan(raw.withColumn("document", F.struct(*raw.columns)), HEART.stray)
+    split = sampling.train_test_split(docs, HEART.key, SPLIT_SEED, TEST_RATIO)
+    content = [c for c in docs.columns if c not in (HEART.key, "document")]
+    kept = split.groupBy(*content).agg(
+        F.min_by("document", HEART.key).alias("document"), F.count(F.lit(1)).alias("copies"),
+        (F.min("split") != F.max("split")).alias("in_both_splits"))
+    root = new_run_dir(spark, "collection_dedup")
+    kept.select("document", "copies", "in_both_splits").write.parquet(f"{root}/kept")
+    kept = spark.read.parquet(f"{root}/kept")
+    kept.select("document.*").write.parquet(f"{root}/collection")
+    return kept.select(f"document.{HEART.key}", "copies", "in_both_splits")
+
+
 # ------------------------------------------------------------------ sources
 
 def scan_documents(spark, tables_dir):
@@ -53,7 +70,6 @@ def sink_csv(spark, tables_dir):
     raw = _raw(spark, tables_dir)
     path = f"{new_run_dir(spark, 'sink_csv')}/export"
     write_csv(raw, path)
-    write_csv(raw, path)  # a second write replaces the first
     return cast_by_name(read_csv_text(spark, path), schema_types(raw))
 
 

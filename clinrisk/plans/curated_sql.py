@@ -123,6 +123,9 @@ FENCE_REPORT_SQL = _fence_report()
 
 HASHED_SPLIT_SQL = f"SELECT _id, split FROM {_SPLIT}"
 
+DISTINCT_DOCUMENTS_SQL = (f"SELECT min(_id) AS _id, count(*) AS copies, min(split) <> max(split) AS in_both_splits "
+                          f"FROM {_SPLIT} GROUP BY {', '.join(c for c in _ALL if c != '_id')}")
+
 INGEST_SPLIT_SQL = f"SELECT * EXCLUDE (split), split FROM {_SPLIT}"
 
 SAMPLE_CAP_SQL = ("SELECT * FROM heart_records WHERE (SELECT count(*) FROM heart_records) <= 1000 OR _id IN "

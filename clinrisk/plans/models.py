@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinrisk.modeling.bundle import Bundle
+from clinrisk.modeling.bundle import Bundle, Registry
 from clinrisk.modeling.models import (
     fit_forest, ml_input, model_families, positive_score, score, training_input, tune_forest,
 )
@@ -19,7 +19,7 @@ from clinrisk.operators.sampling import fold_of
 from clinrisk.plans import training as stages
 from clinrisk.session import new_run_dir, read_table
 from clinrisk.sources.csv import read_csv_text
-from clinrisk.sources.feature_tables import read_feature_table, to_long, write_feature_table
+from clinrisk.sources.feature_tables import read_feature_table, to_long
 from clinrisk.spec import HEART, HEART_TABLE, SCORING_TABLE, SPLIT_SEED
 
 
@@ -69,15 +69,10 @@ def assemble_features(spark, tables_dir):
 
 
 def feature_table_io(spark, tables_dir):
-    """Save both feature tables (twice: the second write replaces the first)
-    and return them as reloaded, in long form."""
-    layout, out = prepared(spark, tables_dir, "feature_table_io")
-    saved = f"{layout.root}/saved"
-    for _ in range(2):
-        write_feature_table(out.train, f"{saved}/train")
-        write_feature_table(out.test, f"{saved}/test")
-    reloaded = read_feature_table(spark, f"{saved}/train").unionByName(read_feature_table(spark, f"{saved}/test"))
-    return to_long(reloaded, HEART.key)
+    """Both feature tables as saved by the preparation and loaded for training, in long form."""
+    layout, _ = prepared(spark, tables_dir, "feature_table_io")
+    train, test = (read_feature_table(spark, path) for path in (layout.features_train, layout.features_test))
+    return to_long(train.unionByName(test), HEART.key)
 
 
 def preprocessing_statistics(spark, tables_dir):
@@ -95,6 +90,31 @@ def training_run(spark, tables_dir):
     return stages.training_run(spark, _collection(spark, tables_dir), _layout(spark, "training_run"))
 
 
+def outlier_removal_comparison(spark, tables_dir):
+    """The whole training job with and without outlier removal, one row of metrics each."""
+    rows = None
+    for fence in (True, False):
+        run = stages.training_run(spark, _collection(spark, tables_dir), _layout(spark, "outlier_removal"), fence=fence)
+        row = run.select(F.lit(fence).alias("outlier_removal"), "train_rows", "test_rows", "accuracy",
+                         "precision_score", "recall_score", "f1_score", "train_accuracy")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
+def model_promotion(spark, tables_dir):
+    """Publish the trained forest, then offer gradient-boosted trees fitted on the
+    same train table; they replace it only if they are clearly better."""
+    layout = _layout(spark, "model_promotion")
+    stages.training_run(spark, _collection(spark, tables_dir), layout)
+    registry, trained = Registry(spark, f"{layout.root}/registry"), Bundle.load(spark, HEART, layout.bundle)
+    registry.publish(trained, 1)
+    estimator, _ = model_families()["gradient_boosted_trees"]
+    boosted = estimator.fit(training_input(read_feature_table(spark, layout.features_train), HEART.key))
+    Bundle(trained.preprocessing, boosted).save(spark, f"{layout.root}/candidate")
+    return stages.promote(spark, registry, f"{layout.root}/candidate", read_csv_text(spark, layout.test_csv),
+                          read_feature_table(spark, layout.features_test))
+
+
 # ------------------------------------------------------------------ models
 
 def _forest(spark, tables_dir, job):

@@ -12,17 +12,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinrisk.modeling.bundle import Bundle
+from clinrisk.modeling.bundle import Bundle, Registry
 from clinrisk.modeling.models import ForestSettings, fit_forest, score
 from clinrisk.modeling.preprocessing import FitResult, Preprocessing, fit_preprocessing
 from clinrisk.operators.cleaning import FenceStep
-from clinrisk.operators.metrics import GateError, accuracy, check_gate, confusion_metrics
+from clinrisk.operators.metrics import GateError, accuracy, champion_challenger, check_gate, confusion_metrics
 from clinrisk.operators.sampling import train_test_split
 from clinrisk.operators.validation import ValidationError, split_report
 from clinrisk.sources.csv import read_csv_text, read_csv_typed, write_csv
-from clinrisk.sources.documents import scan_documents
+from clinrisk.sources.documents import read_json_export, scan_documents
 from clinrisk.sources.feature_tables import read_feature_table, write_feature_table
-from clinrisk.spec import DOUBLE, HEART, INTEGER, MIN_TRAIN_ACCURACY, SPLIT_SEED, TEST_RATIO, TableSpec
+from clinrisk.spec import (
+    DOUBLE, HEART, INTEGER, MIN_TRAIN_ACCURACY, PROMOTION_THRESHOLD, SPLIT_SEED, TEST_RATIO, TableSpec,
+)
 
 
 @dataclass(frozen=True)
@@ -33,9 +35,11 @@ class TrainingLayout:
     @property
     def snapshot(self): return f"{self.root}/ingest/snapshot"
     @property
-    def train_csv(self): return f"{self.root}/ingest/train"
+    def splits(self): return f"{self.root}/ingest/splits"
     @property
-    def test_csv(self): return f"{self.root}/ingest/test"
+    def train_csv(self): return f"{self.splits}/split=train"
+    @property
+    def test_csv(self): return f"{self.splits}/split=test"
     @property
     def report(self): return f"{self.root}/validation/report"
     @property
@@ -71,17 +75,23 @@ def ingest_split(collection: DataFrame, layout: TrainingLayout, spec: TableSpec
                  seed=SPLIT_SEED, ratio: float = TEST_RATIO) -> DataFrame:
     """Snapshot the collection and cut it into hashed train and test splits.
 
-    Returns the documents with ``split``; writes the snapshot and both splits
-    as header CSV, overwriting.
+    Returns the documents with ``split``; writes the snapshot and, in one pass,
+    both splits as header CSV, overwriting.  It takes two documents to fill both.
     """
     docs = scan_documents(collection, spec.stray)
     split = train_test_split(docs, spec.key, seed, ratio)
     write_csv(docs, layout.snapshot)
-    write_csv(split.where(F.col("split") == "train").drop("split"), layout.train_csv)
-    write_csv(split.where(F.col("split") == "test").drop("split"), layout.test_csv)
+    write_csv(split, layout.splits, ["split"])
     return split.select(spec.key, "split", *[c for c in docs.columns if c != spec.key])
 
 
+def ingest_json_export(spark: SparkSession, path: str, layout: TrainingLayout, spec: TableSpec = HEART) -> DataFrame:
+    """:func:`ingest_split` on a document store's JSON Lines export."""
+    types = csv_types(spec)
+    fields = {c: types.get(c, "string") for c in [*spec.column_names, *spec.stray]}
+    return ingest_split(read_json_export(spark, path, fields, spec.key), layout, spec)
+
+
 # ------------------------------------------------------------------ validate
 
 def validation_stage(spark: SparkSession, layout: TrainingLayout, spec: TableSpec = HEART) -> DataFrame:
@@ -170,3 +180,24 @@ def training_run(spark: SparkSession, collection: DataFrame, layout: TrainingLay
         "train_accuracy double, train_rows bigint, test_rows bigint",
     )
 
+
+
+def promote(spark: SparkSession, registry: Registry, candidate_path: str, raw: DataFrame, labels: DataFrame,
+            spec: TableSpec = HEART, threshold: float = PROMOTION_THRESHOLD) -> DataFrame:
+    """Compare a saved candidate bundle with the registry's current one.
+
+    Both score the ``raw`` records that ``labels`` (key, label) names.  The
+    candidate is published when its class-1 F1 gains more than ``threshold``.
+    One row: ``test_rows``, both F1 values, ``gain`` and ``accepted``.
+    """
+    version, current = registry.current(spec)
+    candidate = Bundle.load(spark, spec, candidate_path)
+    holdout = labels.select(spec.key, "label")
+    for name, bundle in (("current", current), ("candidate", candidate)):
+        answers = bundle.score_raw(raw, [spec.key]).select(spec.key, F.col("prediction").alias(name))
+        holdout = holdout.join(answers, spec.key)
+    holdout = holdout.checkpoint()
+    row = champion_challenger(holdout, "label", "current", "candidate", threshold).first()
+    if row["accepted"]:
+        registry.publish(candidate, version + 1)
+    return spark.createDataFrame([(holdout.count(), *row)], "test_rows bigint, current_f1 double, candidate_f1 double, gain double, accepted boolean")

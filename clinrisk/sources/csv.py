@@ -41,13 +41,14 @@ _READ_OPTIONS = {
 _EMPTY_MARKER = "\u0000"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV without an index column, replacing ``path``."""
+def write_csv(df: DataFrame, path: str, partition_by=()) -> None:
+    """Write ``df`` as header CSV without an index column, replacing ``path``,
+    in one folder per value of the ``partition_by`` columns if there are any."""
     cols = [
         nan_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)
         for f in df.schema.fields
     ]
-    df.select(*cols).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    df.select(*cols).write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

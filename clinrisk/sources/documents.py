@@ -11,11 +11,14 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clinrisk.functions import STORE_NULL_MARKER
 from clinrisk.operators.cleaning import drop_columns, null_sentinels
 
+# Wrappers that an export puts around numbers that plain JSON cannot hold.
+NUMBER_TAGS = ("$numberDouble", "$numberInt", "$numberLong")
+
 
 def read_collection(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read every document of a collection with no filter or projection."""
@@ -27,6 +30,30 @@ def read_collection(spark: SparkSession, path: str, fmt: str = "parquet", option
     return df
 
 
+def read_json_export(spark: SparkSession, path: str, types: dict[str, str], key: str = "_id") -> DataFrame:
+    """Read a document store's JSON Lines export, binding fields by name.
+
+    ``types`` names every field with its Spark type; a field that no document has
+    is a column of nulls.  The key's ``{"$oid": ...}`` becomes plain text, and a
+    number may be wrapped, as in ``{"$numberDouble": "NaN"}``.  A line that is not
+    JSON raises.
+    """
+    # Read as text, a wrapped value arrives as its own JSON.
+    as_text = StructType([StructField(name, StringType()) for name in types])
+    docs = spark.read.schema(as_text).option("mode", "FAILFAST").json(path)
+
+    def value(name: str, kind: str):
+        text = F.col(name)
+        if name == key:
+            return F.coalesce(F.get_json_object(text, "$['$oid']"), text)
+        if kind == "string":
+            return text
+        wrapped = F.coalesce(*(F.get_json_object(text, f"$['{tag}']") for tag in NUMBER_TAGS))
+        return F.coalesce(text.try_cast(kind), wrapped.try_cast(kind))
+
+    return docs.select(*[value(name, kind).alias(name) for name, kind in types.items()])
+
+
 def scan_documents(df: DataFrame, stray=("id",), marker: str = STORE_NULL_MARKER) -> DataFrame:
     """The collection as the training job sees it: the stray row-number field
     is dropped, the store's missing marker and NaN become null."""
@@ -35,11 +62,9 @@ def scan_documents(df: DataFrame, stray=("id",), marker: str = STORE_NULL_MARKER
 
 def _fresh_prefix(spark: SparkSession, collection_path: str, fmt: str, key: str) -> str:
     """An 8-hex-digit load prefix that no document of the collection starts with."""
-    existing = None
-    try:
-        existing = read_collection(spark, collection_path, fmt).select(key)
-    except Exception:  # the collection does not exist yet
-        existing = None
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(collection_path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    existing = read_collection(spark, collection_path, fmt).select(key) if files.exists(folder) else None
     while True:
         prefix = secrets.token_hex(4)
         if existing is None or existing.where(F.col(key).startswith(prefix)).limit(1).count() == 0:

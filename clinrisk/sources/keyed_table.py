@@ -1,58 +1,96 @@
-"""A keyed table that is replaced whole on every merge, version by version.
+"""A table with one row per key, merged batch by batch.
 
-Each commit writes a complete new version folder ``v=<n>``; readers take the
-newest version whose write finished (it holds ``_SUCCESS``).  A commit of a
-version that already finished is skipped, so a replayed streaming batch
-changes nothing; a version whose write did not finish is written again.
+Rows lie in buckets by the hash of their key.  A merge reads and writes only the
+buckets that its keys fall into; the others stay in the files they have.  Each
+merge ends with a small version record that names the folder of every bucket, so
+readers see a whole version or none of it.  A version that finished is never
+written again, so a replayed streaming batch changes nothing.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BUCKET = "__bucket"
+
+
+class KeyedTable:
+    """``keys`` are the key columns; ``buckets`` is set by a table's first merge.
 
+    Aim for buckets of about a gigabyte: with fewer, a small batch rewrites more
+    than it must.  The last two versions stay readable.  Older folders that this
+    object wrote itself are removed; it leaves those of earlier runs alone.
+    """
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.fmt = fmt
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 64):
+        self.spark, self.root, self.keys, self.buckets = spark, root.rstrip("/"), list(keys), buckets
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._written: set[str] = set()
 
-    def _complete(self, version: int) -> bool:
-        return self._fs.exists(self._path(f"{self.version_path(version)}/_SUCCESS"))
+    def _record_path(self, version: int) -> str:
+        return f"{self.root}/versions/v={version:012d}"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
+    def finished(self, version: int) -> bool:
+        return self._fs.exists(self._path(f"{self._record_path(version)}/_SUCCESS"))
 
     def versions(self) -> list[int]:
         """Finished versions, oldest first."""
-        root = self._path(self.root)
-        if not self._fs.exists(root):
-            return []
-        out = []
-        for status in self._fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                v = int(name[2:])
-                if self._complete(v):
-                    out.append(v)
-        return sorted(out)
+        folder = self._path(f"{self.root}/versions")
+        found = self._fs.listStatus(folder) if self._fs.exists(folder) else []
+        return sorted(v for v in (int(status.getPath().getName()[2:]) for status in found) if self.finished(v))
 
     def latest_version(self) -> int | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
+        return max(self.versions(), default=None)
+
+    def _record(self, version: int) -> dict:
+        return json.loads(self.spark.read.text(self._record_path(version)).first()["value"])
+
+    def _rows(self, record: dict, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(record["schema"])
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v is None:
+        """The rows of a version, by default the latest; None before the first merge."""
+        version = self.latest_version() if version is None else version
+        if version is None:
             return None
-        return self.spark.read.format(self.fmt).load(self.version_path(v))
+        record = self._record(version)
+        return self._rows(record, sorted(record["folders"].values()))
 
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version``; False when that version already finished."""
-        if self._complete(version):
+    def merge(self, updates: DataFrame, rule: Callable[[DataFrame], DataFrame], version: int) -> bool:
+        """Merge ``updates`` as ``version``; False when that version already finished.
+
+        ``rule`` reduces stored and new rows, which share their columns, to one row per key.
+        """
+        if self.finished(version):
             return False
-        df.write.mode("overwrite").format(self.fmt).save(self.version_path(version))
+        latest = self.latest_version()
+        record = self._record(latest) if latest is not None else {
+            "buckets": self.buckets, "folders": {}, "schema": updates.schema.jsonValue()}
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(record["buckets"])).cast("int")
+        touched = [str(row[0]) for row in updates.select(bucket).distinct().collect()]  # at most one per bucket
+        stored = [record["folders"][b] for b in touched if b in record["folders"]]
+        merged = rule(self._rows(record, stored).unionByName(updates) if stored else updates)
+        data = f"{self.root}/data/v={version:012d}"
+        # Large buckets are split over tasks and small ones share a task.
+        merged.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(data)
+        written = {b: f"{data}/{BUCKET}={b}" for b in touched}
+        self._written |= set(written.values())
+        record["folders"] |= written
+        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite").text(
+            self._record_path(version))
+        self._remove_unused()
         return True
+
+    def _remove_unused(self) -> None:
+        """Remove bucket folders of this object's own merges that the last two versions don't name."""
+        used = {folder for v in self.versions()[-2:] for folder in self._record(v)["folders"].values()}
+        for folder in self._written - used:
+            self._fs.delete(self._path(folder), True)
+        self._written &= used

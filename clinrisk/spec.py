@@ -56,6 +56,8 @@ CATEGORICAL = (
     "gender", "anchor_year_group", "race", "marital_status", "admission_type", "insurance",
 )
 ONE_HOT = ("race", "marital_status", "admission_type", "insurance")
+# Gender codes; any other value (missing included) is -1.
+GENDER_CODES = {"F": 0, "M": 1}
 
 HEART = TableSpec(
     key="_id",
@@ -77,8 +79,7 @@ HEART = TableSpec(
     drop=("_id",),
     stray=("id",),
     code_column="gender",
-    # Gender codes: F is 0, M is 1, any other value (missing included) is -1.
-    code_map={"F": 0, "M": 1},
+    code_map=GENDER_CODES,
     code_default=-1,
     year_group_column="anchor_year_group",
     year_column="anchor_year",

@@ -2,8 +2,8 @@
 
 Every job keeps a checkpoint, so it can be stopped after any micro-batch and
 started again without losing or repeating rows.  Sinks are either Spark's
-exactly-once file sink or a :class:`VersionedTable` committed once per batch
-id, so a replayed batch changes nothing.
+exactly-once file sink or a :class:`KeyedTable` merged once per batch id, so a
+replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, LongType, StructField, StructType
 
 from clinrisk.modeling.bundle import Bundle
-from clinrisk.operators.merging import max_per_key, merge_latest, merge_max
+from clinrisk.operators.cohort import latest_admission, maxima_per_subject, measurement_rows
+from clinrisk.operators.merging import earliest_per_key, latest_per_key, max_per_key
 from clinrisk.session import stream_glob
-from clinrisk.sources.keyed_table import VersionedTable
+from clinrisk.sources.keyed_table import KeyedTable
+from clinrisk.spec import MEASUREMENTS, PATIENT_ATTRIBUTES
 
+# Files that one micro-batch takes at most: enough to spread over a cluster.
+FILES_PER_BATCH = 1000
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
+
+def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Parquet files of ``path`` as a stream with the declared schema, in file order."""
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:
@@ -37,7 +42,7 @@ def _run(writer, available_now: bool = True, path: str | None = None):
 # ------------------------------------------------------------------ ingest
 
 def dedup_ingest(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
-                 partition_by: tuple[str, str] = ("chart_date", "charttime"), files_per_batch: int | None = 1,
+                 partition_by: tuple[str, str] = ("chart_date", "charttime"), files_per_batch: int | None = FILES_PER_BATCH,
                  available_now: bool = True):
     """Write each distinct row once, however late its repeats arrive, to a
     table partitioned by the calendar date of a timestamp column.
@@ -87,30 +92,27 @@ def read_ingested(spark: SparkSession, target: str, schema: StructType) -> DataF
 
 # ------------------------------------------------------------------ keyed upserts
 
-def _versioned_sink(spark: SparkSession, root: str, merge):
-    """A foreachBatch function committing ``merge(current, batch)`` as version batch_id + 1."""
+def _merging(rows: DataFrame, table: KeyedTable, reduce_rows, checkpoint: str, available_now: bool, prepare=None):
+    """Merge every micro-batch of ``rows``, first changed by ``prepare``, into ``table``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, root)
-        version = batch_id + 1
-        if table._complete(version):
-            return
-        table.commit(merge(table.read(), batch), version)
-    return write
+        if not table.finished(batch_id + 1):
+            table.merge(prepare(batch) if prepare else batch, reduce_rows, batch_id + 1)
+
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
 
 
 def latest_upsert(spark: SparkSession, source: str, schema: StructType, table_root: str, checkpoint: str,
-                  keys, order, files_per_batch: int | None = 1, available_now: bool = True):
+                  keys, order, files_per_batch: int | None = FILES_PER_BATCH, available_now: bool = True):
     """Upsert each batch into a keyed table: a row replaces the stored one when
     it is later by ``order`` (nulls earliest)."""
     rows = read_stream(spark, source, schema, files_per_batch)
-    sink = _versioned_sink(spark, table_root, lambda cur, batch: merge_latest(cur, batch, keys, order))
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
-    return _run(writer, available_now)
+    return _merging(rows, KeyedTable(spark, table_root, keys), lambda all_rows: latest_per_key(all_rows, keys, order),
+                    checkpoint, available_now)
 
 
 def max_upsert(spark: SparkSession, source: str, schema: StructType, table_root: str, checkpoint: str,
                key: str, values: dict[str, tuple[int, ...]], item_col: str = "itemid", value_col: str = "valuenum",
-               files_per_batch: int | None = 1, available_now: bool = True):
+               files_per_batch: int | None = FILES_PER_BATCH, available_now: bool = True):
     """Keep per key the largest value of each named item group, current as rows arrive."""
     rows = read_stream(spark, source, schema, files_per_batch)
     items = [i for ids in values.values() for i in ids]
@@ -120,28 +122,69 @@ def max_upsert(spark: SparkSession, source: str, schema: StructType, table_root:
     narrow = rows.where(F.col(item_col).isin(items)).select(
         key, *[F.when(F.col(item_col).isin(list(ids)), v).alias(name) for name, ids in values.items()]
     )
-
-    def merge(cur, batch):
-        return merge_max(cur, max_per_key(batch, [key], list(values)), [key], list(values))
-
-    writer = narrow.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _versioned_sink(spark, table_root, merge)
-    )
-    return _run(writer, available_now)
+    return _merging(narrow, KeyedTable(spark, table_root, [key]), lambda all_rows: max_per_key(all_rows, [key], list(values)),
+                    checkpoint, available_now)
 
 
 def scoring_upsert(spark: SparkSession, source: str, schema: StructType, bundle: Bundle, table_root: str,
                    checkpoint: str, key: str = "request_id", order: str = "received_at",
-                   files_per_batch: int | None = 1, available_now: bool = True):
+                   files_per_batch: int | None = FILES_PER_BATCH, available_now: bool = True):
     """Score each batch with a bundle loaded once, keeping per ``key`` the
     answer of its latest row by ``order``."""
-    rows = read_stream(spark, source, schema, files_per_batch)
+    def scored(batch: DataFrame) -> DataFrame:
+        return bundle.score_raw(batch, [key, order]).select(key, order, "prediction", "risk_score")
 
-    def merge(cur, batch):
-        scored = bundle.score_raw(batch, [key, order]).select(key, order, "prediction", "risk_score")
-        return merge_latest(cur, scored, [key], [order])
+    return _merging(read_stream(spark, source, schema, files_per_batch), KeyedTable(spark, table_root, [key]),
+                    lambda answers: latest_per_key(answers, [key], [order]), checkpoint, available_now, scored)
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _versioned_sink(spark, table_root, merge)
-    )
-    return _run(writer, available_now)
+
+def first_answers(spark: SparkSession, source: str, schema: StructType, table_root: str, checkpoint: str,
+                  files_per_batch: int | None = FILES_PER_BATCH, available_now: bool = True):
+    """Keep per submission the log row of its earliest confirmed answer, so that
+    later writes by a replayed batch don't count."""
+    keys = ["request_id", "received_at"]
+    rows = read_stream(spark, source, schema, files_per_batch).where("written_at is not null")
+    return _merging(rows, KeyedTable(spark, table_root, keys),
+                    lambda writes: earliest_per_key(writes, keys, ["written_at", "write_id"]), checkpoint, available_now)
+
+
+# ------------------------------------------------------------------ early warning
+
+def early_warning(spark: SparkSession, sources: dict[str, tuple[str, StructType]], patients: DataFrame,
+                  admissions: DataFrame, bundle: Bundle, root: str, files_per_batch: int | None = FILES_PER_BATCH,
+                  available_now: bool = True):
+    """Keep every patient's risk current as laboratory and bedside rows arrive.
+
+    ``sources`` maps ``labevents`` and ``chartevents`` to their folder and
+    schema.  A micro-batch raises the stored maxima of its patients, scores those
+    patients again, and writes an alert for each one who turns positive.  Under
+    ``root`` lie the tables ``maxima`` and ``risks``, the ``alerts`` in a folder
+    per batch, and the checkpoint.  A batch that is run again starts from what
+    was stored before it, so it gives the same risks and alerts.
+    """
+    streams = [measurement_rows(read_stream(spark, path, schema, files_per_batch), name)
+               for name, (path, schema) in sources.items()]
+    maxima, risks = (KeyedTable(spark, f"{root}/{name}", ["subject_id"]) for name in ("maxima", "risks"))
+    attributes = patients.select("subject_id", *PATIENT_ATTRIBUTES).join(
+        latest_admission(admissions).drop("n_admissions"), "subject_id", "left")
+    present = sum((F.col(m).isNotNull().cast("int") for m in MEASUREMENTS), F.lit(0))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if risks.finished(version):
+            return
+        maxima.merge(maxima_per_subject(batch), lambda rows: max_per_key(rows, ["subject_id"], MEASUREMENTS), version)
+        changed = maxima.read(version).join(batch.select("subject_id").distinct(), "subject_id", "left_semi")
+        features = changed.join(attributes, "subject_id").withColumn("measurements", present)
+        scored = bundle.score_raw(features, ["subject_id", "measurements"]).select(
+            "subject_id", "measurements", "prediction", "risk_score")
+        before = risks.read()
+        positive = scored.where("prediction = 1")
+        if before is not None:
+            positive = positive.join(before.where("prediction = 1"), "subject_id", "left_anti")
+        positive.write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
+        risks.merge(scored.withColumn("version", F.lit(version)),
+                    lambda rows: latest_per_key(rows, ["subject_id"], ["version"]), version)
+
+    both = streams[0].unionByName(streams[1])
+    return _run(both.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write), available_now)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from clinrisk import testing
 
-TABLES = ("heart_records", "scoring_requests", "patients", "admissions", "diagnoses_icd", "labevents",
+TABLES = ("heart_records", "scoring_requests", "scoring_log", "patients", "admissions", "diagnoses_icd", "labevents",
           "chartevents", "d_items")
 
 

@@ -54,7 +54,7 @@ def test_latest_result_null_store_time_ranks_lowest(spark):
     out = {r.specimen_id: r.value for r in merging.latest_per_key(labs, ["specimen_id", "itemid"],
                                                                   ["storetime", "labevent_id"]).collect()}
     assert out == {5: "c", 6: "d"}
-    again = merging.merge_latest(labs, labs, ["specimen_id", "itemid"], ["storetime", "labevent_id"])
+    again = merging.latest_per_key(labs.unionByName(labs), ["specimen_id", "itemid"], ["storetime", "labevent_id"])
     assert {r.specimen_id: r.value for r in again.collect()} == out
 
 

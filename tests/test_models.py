@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clinrisk.modeling.bundle import Bundle
+from clinrisk.modeling.bundle import Bundle, Registry
 from clinrisk.modeling.models import ForestSettings, fit_forest, score
 from clinrisk.modeling.preprocessing import Preprocessing
 from clinrisk.operators.metrics import GateError, accuracy, roc_auc
@@ -62,6 +62,20 @@ def test_forest_accuracy_and_bundle_round_trip(spark, prepared):
     assert bundle.score_raw(raw, [HEART.key]).count() == raw.count()
 
 
+def test_promotion_needs_a_clear_gain(spark, prepared):
+    layout, out = prepared
+    bundle = Bundle(out.preprocessing, fit_forest(out.train, SMALL))
+    registry = Registry(spark, f"{layout.root}/registry")
+    registry.publish(bundle, 1)
+    bundle.save(spark, f"{layout.root}/same")
+    raw = stages.read_csv_text(spark, layout.test_csv)
+    same = stages.promote(spark, registry, f"{layout.root}/same", raw, out.test).first()
+    assert same.gain == 0 and not same.accepted and same.test_rows == out.test.count()
+    assert registry.current(HEART)[0] == 1
+    assert stages.promote(spark, registry, f"{layout.root}/same", raw, out.test, threshold=-0.1).first().accepted
+    assert registry.current(HEART)[0] == 2
+
+
 def test_forest_does_not_depend_on_row_order(prepared):
     _, out = prepared
     risks = []

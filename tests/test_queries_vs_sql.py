@@ -56,6 +56,10 @@ CASES = {
     "scoring_input_validation": (scoring.scoring_input_validation, clinical_sql.REQUEST_STATUS_SQL),
     "stream_chartevents_ingest": (streaming.stream_chartevents_ingest, clinical_sql.DISTINCT_CHART_ROWS_SQL),
     "stream_lab_upsert": (streaming.stream_lab_upsert, clinical_sql.LATEST_LAB_RESULTS_SQL),
+    "collection_dedup": (curated.collection_dedup, curated_sql.DISTINCT_DOCUMENTS_SQL),
+    "cohort_matched_controls": (clinical.cohort_matched_controls, clinical_sql.MATCHED_CONTROLS_SQL),
+    "feature_drift": (scoring.feature_drift, clinical_sql.FEATURE_DRIFT_SQL),
+    "stream_scoring_latency": (streaming.stream_scoring_latency, clinical_sql.ANSWER_LATENCY_SQL),
     "stream_patient_max": (streaming.stream_patient_max, clinical_sql.VITAL_MAXIMA_SQL),
 }
 

@@ -1,13 +1,16 @@
-"""CSV round trips, document appends, the checked extract load and the
-versioned keyed table."""
+"""CSV round trips, JSON exports, document appends, the checked extract load and
+the keyed table."""
 
+import glob
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from clinrisk.operators.merging import max_per_key
 from clinrisk.sources import clinical, csv, documents
-from clinrisk.sources.keyed_table import VersionedTable
+from clinrisk.sources.documents import read_json_export
+from clinrisk.sources.keyed_table import KeyedTable
 
 # Made-up rows for the test, with text that is hard for CSV.
 ODD_ROWS = [
@@ -78,10 +81,45 @@ def test_extract_load_overwrites(spark, sf0001, scratch):
     assert first == second and all(r.rows_read == r.rows_written for r in first.values())
 
 
-def test_versioned_table_skips_finished_versions(spark, scratch):
-    t = VersionedTable(spark, f"{scratch}/t")
-    assert t.read() is None
-    assert t.commit(spark.range(3), 1)
-    assert not t.commit(spark.range(10), 1)
-    assert t.commit(spark.range(5), 2)
-    assert t.versions() == [1, 2] and t.read().count() == 5 and t.read(1).count() == 3
+def test_keyed_table_rewrites_only_the_buckets_of_new_keys(spark, scratch):
+    def largest(rows):
+        return max_per_key(rows, ["k"], ["v"])
+
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], buckets=8)
+    assert table.read() is None
+    assert table.merge(spark.range(100).selectExpr("id AS k", "id AS v"), largest, 1)
+    before = set(table.read().inputFiles())
+    assert table.merge(spark.createDataFrame([(3, 500), (3, 400)], "k bigint, v bigint"), largest, 2)
+    after = set(table.read().inputFiles())
+    assert len(after - before) == 1 and len(before - after) == 1
+    assert {r.k: r.v for r in table.read().collect()} == {k: k for k in range(100)} | {3: 500}
+    assert table.read(1).where("k = 3").first().v == 3
+
+
+def test_keyed_table_skips_replays_and_removes_what_no_version_needs(spark, scratch):
+    def largest(rows):
+        return max_per_key(rows, ["k"], ["v"])
+
+    table = KeyedTable(spark, f"{scratch}/t", ["k"], buckets=1)
+    empty = spark.createDataFrame([], "k bigint, v bigint")
+    assert table.merge(empty, largest, 1) and table.read().count() == 0
+    for version in range(2, 6):
+        assert table.merge(spark.createDataFrame([(1, version)], empty.schema), largest, version)
+    assert not table.merge(spark.createDataFrame([(1, 99)], empty.schema), largest, 5)
+    assert table.read().collect() == [(1, 5)] and table.read(4).collect() == [(1, 4)]
+    assert len(glob.glob(f"{scratch}/t/data/*/__bucket=0")) == 2
+    # Another session of the job goes on from there.
+    again = KeyedTable(spark, f"{scratch}/t", ["k"])
+    assert again.merge(empty, largest, 6) and again.read().collect() == [(1, 5)]
+
+
+def test_json_export_binds_by_name_and_unwraps_numbers(spark, scratch):
+    # Made-up documents: fields in any order, wrapped numbers, a missing field.
+    lines = ['{"x": {"$numberDouble": "-Infinity"}, "_id": {"$oid": "a1"}, "t": "two\\nlines \\"q\\""}',
+             '{"_id": {"$oid": "b2"}, "x": 1.5, "n": {"$numberInt": "7"}}', '{"_id": "c3", "x": {"$numberDouble": "NaN"}, "n": 8}']
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch}/export")
+    types = {"_id": "string", "t": "string", "x": "double", "n": "int", "never": "string"}
+    rows = {r["_id"]: tuple(r)[1:] for r in read_json_export(spark, f"{scratch}/export", types).collect()}
+    assert rows["a1"] == ('two\nlines "q"', float("-inf"), None, None)
+    assert rows["b2"] == (None, 1.5, 7, None)
+    assert math.isnan(rows["c3"][1]) and rows["c3"][2] == 8

@@ -135,7 +135,12 @@ def test_auc_over_many_buckets_matches_pairs(spark):
     pos = [s for y, s in rows if y == 1]
     neg = [s for y, s in rows if y == 0]
     brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
-    got = metrics.roc_auc(spark.createDataFrame(rows, "y int, s double"), "y", "s", buckets=16).first().auc
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")  # as many ranges of scores
+    try:
+        got = metrics.roc_auc(spark.createDataFrame(rows, "y int, s double"), "y", "s").first().auc
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert abs(got - brute) < 1e-12
 
 

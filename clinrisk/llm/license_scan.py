@@ -32,7 +32,8 @@ TEMPLATES = {
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "all-rights-reserved": "Copyright All rights reserved",
+    "all-rights-reserved": "All rights reserved",
+    "copyright-all-rights-reserved": "Copyright All rights reserved",
 }
 COVERAGE = 0.85
 #: An aligned notice may be so many times as long in the text as in the template.

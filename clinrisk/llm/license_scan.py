@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -84,45 +85,67 @@ def align(text: list, template: list) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def _stretches(places: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Parts of a text, as ranges of ``places``, that are dense enough in template
-    words to hold a notice.  Places further apart than a notice is long can't
-    belong to one."""
-    cuts = np.flatnonzero(np.diff(places) > size) + 1
-    yield from zip([0, *cuts.tolist()], [*cuts.tolist(), len(places)], strict=True)
+def _starts(places: np.ndarray, text: np.ndarray, template: np.ndarray, least: float) -> list[int]:
+    """Which of ``places`` can begin a notice: from there on, within the length that
+    a notice can have, stand ``least`` words of the template, each counted at most
+    as often as the template has it."""
+    stops = np.searchsorted(places, places + SPREAD * len(template))
+    if not len(places) or (stops - np.arange(len(places))).max() < least:
+        return []
+    own, missing = text[places].tolist(), Counter(template.tolist())
+    out, have, read = [], 0, 0
+    for i, stop in enumerate(stops.tolist()):
+        for word in own[read:stop]:
+            have += missing[word] > 0
+            missing[word] -= 1
+        read = stop
+        if have >= least:
+            out.append(i)
+        missing[own[i]] += 1
+        have -= missing[own[i]] > 0
+    return out
 
 
 def notices(text: np.ndarray, templates: dict[str, np.ndarray], coverage: float) -> list[tuple[str, float, int, int]]:
     """(name, coverage, first word, word after the last) of the notices in a text.
 
-    Words are numbers from 0, and -1 in a text for a word of no template.  Only
-    templates enough of whose words occur somewhere in the text are aligned.
+    Words are numbers from 0, and -1 in a text for a word of no template.  A notice
+    is looked for from every place where one can begin.  Those with the most aligned
+    words are taken first; one that overlaps them is aligned again with what is left.
     """
-    found = []
     shared = np.flatnonzero(text >= 0)
     present = np.zeros(1 + max((int(t.max()) for t in templates.values() if len(t)), default=0), bool)
     present[text[shared]] = True
+    places: dict[str, np.ndarray] = {}
+    found: list[tuple] = []
+
+    def look(name: str, low: int, end: int) -> None:
+        template = templates[name]
+        part = places[name][low : np.searchsorted(places[name], end)]
+        pairs = align(text[part].tolist(), template.tolist())
+        if pairs and len(pairs) >= coverage * len(template) - 1e-9:
+            start, stop = int(part[pairs[0][0]]), int(part[pairs[-1][0]]) + 1
+            heappush(found, (-len(pairs), stop - start, len(template), start, name, low))
+
     for name, template in templates.items():
-        if not len(template) or present[np.unique(template)].mean() < coverage - 1e-9:
+        least = coverage * len(template) - 1e-9
+        if not len(template) or np.count_nonzero(~present[np.unique(template)]) > len(template) - least:
             continue
-        places = shared[np.isin(text[shared], template)]
-        for low, high in _stretches(places, len(template)):
-            own = places[low:high]
-            if len(np.unique(text[own])) < coverage * len(np.unique(template)) - 1e-9:
-                continue
-            # A long stretch is looked at in overlapping parts, each as long as a notice can be.
-            wide = SPREAD * len(template)
-            for start in range(int(own[0]), int(own[-1]) + 1, wide // 2):
-                part = own[(own >= start) & (own < start + wide)]
-                pairs = align(text[part].tolist(), template.tolist())
-                share = len(pairs) / len(template)
-                if share >= coverage:
-                    found.append((name, share, int(part[pairs[0][0]]), int(part[pairs[-1][0]]) + 1))
-    best: list[tuple[str, float, int, int]] = []
-    for hit in sorted(found, key=lambda h: (-len(templates[h[0]]) * h[1], h[2], h[0])):  # the most aligned words first
-        if all(hit[3] <= b[2] or b[3] <= hit[2] for b in best):
-            best.append(hit)
-    return sorted(best, key=lambda h: h[2])
+        places[name] = shared[np.isin(text[shared], template)]
+        for low in _starts(places[name], text, template, least):
+            look(name, low, int(places[name][low]) + SPREAD * len(template))
+    best: list[tuple[int, int, str, float]] = []  # in order, without overlaps
+    while found:
+        aligned, width, size, start, name, low = heappop(found)
+        at = bisect_left(best, (start,))
+        if at and best[at - 1][1] > start:
+            at -= 1
+        if at < len(best) and best[at][0] < start + width:
+            if places[name][low] < best[at][0]:
+                look(name, low, best[at][0])
+        else:
+            best.insert(at, (start, start + width, name, -aligned / size))
+    return [(name, share, start, stop) for start, stop, name, share in best]
 
 
 def _scanned(templates: dict[str, str], coverage: float):

@@ -24,10 +24,13 @@ WINDOW = 20
 CHARACTER_CLASSES = (("random_hex", r"0-9A-Fa-f", 3.2), ("random_text", r"A-Za-z0-9+/_=-", 3.9))
 #: Strings that are no secrets however mixed they look: words and slugs, numbers
 #: with their separators, and identifiers in the 8-4-4-4-12 form.
-ALLOWED = (r"^[-+/_=]*[A-Za-z]+([-+/_=]+[A-Za-z]+)*[-+/_=]*$", r"^[-+/_=0-9]+$",
+ALLOWED = (r"^[-+/_=A-Za-z]+$", r"^[-+/_=0-9]+$",
            r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$")
-#: Longer strings are looked at in pieces of this size, which bounds the work.
+#: The window slides over pieces of this size, because reaching a character takes
+#: longer the further in it stands.  Pieces overlap, so each window lies whole in one.
 PIECE = 512
+_STEP = PIECE - WINDOW + 1
+_PIECES = f"(?=(.{{{WINDOW},{PIECE}}})).{{1,{_STEP}}}"
 
 _FOUND = "array<struct<start:int,end:int,value:string>>"
 
@@ -90,10 +93,14 @@ def _random(kind: str, rank: int, found: Column, threshold: float) -> Column:
     def allowed(value: Column) -> Column:
         return F.lit(False) if not ALLOWED else F.rlike(value, F.lit("|".join(ALLOWED)))
 
-    parts = F.transform(F.filter(found, lambda x: ~allowed(x["value"])), lambda x: F.struct(
-        x["start"].alias("at"), _random_part(x["value"], threshold).alias("part")))
-    return F.transform(F.filter(parts, lambda x: x["part"]["first"].isNotNull()), lambda x: _span(
-        kind, rank, x["at"] + x["part"]["first"], x["at"] + x["part"]["last"]))
+    def part(piece: Column, i: Column) -> Column:
+        return F.struct((i * _STEP).alias("at"), _random_part(piece, threshold).alias("part"))
+
+    parts = F.transform(F.filter(found, lambda x: ~allowed(x["value"])), lambda x: F.struct(x["start"].alias("at"), F.filter(
+        F.transform(F.regexp_extract_all(x["value"], F.lit(_PIECES), F.lit(1)), part), lambda p: p["part"]["first"].isNotNull()).alias("parts")))
+    return F.transform(F.filter(parts, lambda x: F.size(x["parts"]) > 0), lambda x: _span(
+        kind, rank, x["at"] + F.get(x["parts"], F.lit(0))["at"] + F.get(x["parts"], F.lit(0))["part"]["first"],
+        x["at"] + F.element_at(x["parts"], -1)["at"] + F.element_at(x["parts"], -1)["part"]["last"]))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secrets") -> DataFrame:
@@ -107,7 +114,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     forms = [(kind, pattern) for kind, pattern, _ in KNOWN_FORMS] + [
-        (kind, f"[{chars}]{{{WINDOW},{PIECE}}}") for kind, chars, _ in CHARACTER_CLASSES]
+        (kind, f"[{chars}]{{{WINDOW},}}") for kind, chars, _ in CHARACTER_CLASSES]
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != out_col)).alias("row")
     values = docs.select(row, F.col(text_col).alias("text")).select("row", "text", *(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias(kind) for kind, pattern in forms))

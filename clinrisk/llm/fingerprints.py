@@ -30,6 +30,11 @@ REPETITIVE = LEVELS // 5
 #: Windows that compete for one vote, and the votes that make a feature.
 STRETCH = 64
 VOTES = 12
+#: A text with few windows to choose from also has all its windows of this many bytes
+#: as features, so that a change leaves most of them.  Texts up to twice as long as
+#: those that get few votes have them too, as an edit can change a text's length.
+SMALL_WINDOW = 8
+SMALL_TEXT = WINDOW + 4 * STRETCH
 FILTER_BITS = 2048
 FILTER_FEATURES = 128
 PROBES = 5
@@ -90,8 +95,17 @@ def rarity_ranks(counts: np.ndarray) -> np.ndarray:
     return ranks
 
 
+def _hashed(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the ``width`` bytes, a multiple of 8, from each start."""
+    rows = np.lib.stride_tricks.sliding_window_view(data, width)[starts] if len(starts) else np.empty((0, width), np.uint8)
+    hashes = np.zeros(len(starts), np.uint64)
+    for word in np.ascontiguousarray(rows).view(np.uint64).T:
+        hashes = mix(hashes * np.uint64(31) + word)
+    return hashes
+
+
 def _features(data: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
-    """Hashes of each text's features.  A text shorter than a window is its own."""
+    """Hashes of each text's features.  A text shorter than a small window is its own."""
     key = (ranks[entropy_levels(data)] << 40) + np.arange(max(0, len(data) - WINDOW + 1))
     least, width = key, 1
     while width < STRETCH and len(least) > width:  # the least of each stretch, by doubling
@@ -108,14 +122,17 @@ def _features(data: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> list[n
         own = key[bounds[i] : bounds[i] + places[i]]
         votes[int(own.min()) & ((1 << 40) - 1)] = VOTES
     chosen = np.flatnonzero(votes >= VOTES)
-    rows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[chosen] if len(chosen) else np.empty((0, WINDOW), np.uint8)
-    hashes = np.zeros(len(chosen), np.uint64)
-    for word in np.ascontiguousarray(rows).view(np.uint64).T:
-        hashes = mix(hashes * np.uint64(31) + word)
+    hashes = _hashed(data, chosen, WINDOW)
     cut = np.searchsorted(chosen, bounds)
-    return [hashes[cut[i] : cut[i + 1]] if places[i] else
-            np.frombuffer(hashlib.blake2b(data[bounds[i] : bounds[i + 1]].tobytes(), digest_size=8).digest(), np.uint64)[: bounds[i + 1] - bounds[i]]
-            for i in range(len(places))]
+    out = []
+    for i, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
+        own = hashes[cut[i] : cut[i + 1]]
+        if SMALL_WINDOW <= end - start < SMALL_TEXT:
+            own = np.append(own, _hashed(data, np.arange(start, end - SMALL_WINDOW + 1), SMALL_WINDOW))
+        elif start < end < start + SMALL_WINDOW:
+            own = np.frombuffer(hashlib.blake2b(data[start:end].tobytes(), digest_size=8).digest(), np.uint64)
+        out.append(own)
+    return out
 
 
 def _filters(features: np.ndarray) -> np.ndarray:

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from clinrisk.llm import (
     decontamination,
     fingerprints,
+    importance,
     language_id,
     license_scan,
     ngram_join,
     packing,
     quality,
     secret_scan,
+    token_counts,
     url_filter,
     warc,
 )
@@ -118,3 +120,14 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language_id.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (quality.fold("doc_id", 4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"),
                         "language.score", "language.ambiguous")
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of all documents that is most like the benchmark's texts."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"),
+                               percent=10, sizes=(1, 1), seed=2024)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count every document's tokens and flag those over 1024."""
+    return token_counts.count_tokens(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"), limit=1024)

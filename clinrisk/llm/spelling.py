@@ -11,14 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinrisk.llm.arrow_words import coded_words, text_slices
-from clinrisk.llm.storage import kept
+from clinrisk.llm.storage import Steps
 
 #: Gram lengths.  A gram is at most half as long as the word, so that one edit
 #: never touches all grams of a word.
@@ -26,6 +25,8 @@ SHORTEST, LONGEST = 2, 6
 #: A gram that more words hold than this is extended; the dictionary of such grams
 #: has at most ``DICTIONARY`` entries per gram length, whatever the number of words.
 FREQUENT, DICTIONARY = 50, 50_000
+#: The lists of a gram that more words hold are split.
+CROWDED = 100
 #: What stands between two runs of Latin letters, in texts without A-Z.
 BETWEEN_LETTERS = "[^a-z\u00C0-\u00FF]+"
 
@@ -56,65 +57,95 @@ def variable_grams(word: str, frequent: dict[str, int], longest: int) -> list[tu
     return grams
 
 
-def affected(grams: list[tuple[int, int]], length: int, longest: int) -> int:
+def affected(grams: list[tuple[int, int]], longest: int) -> int:
     """The most grams that one edit can change: those over its place, and those
-    right after it that a new gram from before may swallow."""
-    return max(sum(end > at and (start <= at or end <= at + longest) for start, end in grams) for at in range(length))
+    right after it that a new gram from before may swallow.
+
+    Of all places that spare the grams before a given one, the last character of
+    that gram is the worst.
+    """
+    return max(sum(start < edit or end < edit + longest for start, end in grams[k:]) for k, (_, edit) in enumerate(grams))
+
+
+def rarest_grams(word: str, frequent: dict[str, int], longest: int) -> list[tuple[int, int]]:
+    """A word's rarest grams, one more than an edit can change, with all ties."""
+    grams = variable_grams(word, frequent, longest)
+    ranks = [(frequent.get(word[a:b], 0), word[a:b]) for a, b in grams]
+    last = sorted(ranks)[affected(grams, longest)]
+    return [gram for gram, rank in zip(grams, ranks) if rank <= last]
 
 
-def index_keys(word: str, frequent: dict[str, int], shorter: int) -> set[tuple[str, int, str]]:
-    """The lists that hold a word when compared with words of which the shorter has
-    ``shorter`` characters: (side, shorter, text).
+def index_keys(word: str, frequent: dict[str, int]) -> Iterator[tuple[int, str]]:
+    """The lists that hold a word: (shorter, text), where ``shorter`` is the length
+    of the shorter word of the pairs that the list serves.
 
     A gram that an edit leaves alone lies before or after it, and so does
-    everything on that side of the gram; the key therefore holds all of it.
+    everything on that side of the gram; the text therefore holds all of it, and
+    a mark for the side.  Of what is left on the other side, the edit spares one
+    half; the list of a crowded gram is split by that half.
     """
-    longest = min(LONGEST, shorter // 2)
-    grams = variable_grams(word, frequent, longest)
-    ranks = sorted((frequent.get(word[a:b], 0), word[a:b]) for a, b in grams)
-    last = ranks[affected(grams, len(word), longest)]
-    rarest = [(a, b) for a, b in grams if (frequent.get(word[a:b], 0), word[a:b]) <= last]
-    return {("start", shorter, word[:b]) for _, b in rarest} | {("end", shorter, word[a:]) for a, _ in rarest}
+    longest = rarest = None
+    for shorter in (len(word), len(word) - 1):
+        if shorter < 2 * SHORTEST:
+            continue
+        if longest != min(LONGEST, shorter // 2):
+            longest = min(LONGEST, shorter // 2)
+            rarest = rarest_grams(word, frequent, longest)
+        for start, end in rarest:
+            crowded = frequent.get(word[start:end], 0) > CROWDED
+            half = (shorter - end) // 2 if crowded else 0
+            if half > 0:
+                yield shorter, f"{word[:end]}-{word[end:end + half]}-"
+                yield shorter, f"{word[:end]}--{word[-half:]}"
+            else:
+                yield shorter, f"{word[:end]}-"
+            half = (shorter - len(word) + start) // 2 if crowded else 0
+            if half > 0:
+                yield shorter, f"{word[:half]}--{word[start:]}"
+                yield shorter, f"-{word[start - half:start]}-{word[start:]}"
+            else:
+                yield shorter, f"-{word[start:]}"
 
 
 def _keys(frequent: dict[str, int]):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out = []
-            for word in frame["word"]:
-                for shorter in (len(word), len(word) - 1):
-                    if shorter >= 2 * SHORTEST:
-                        for side, size, text in index_keys(word, frequent, shorter):
-                            key = xxhash.xxh3_64_intdigest(f"{side}{size}:{text}") - (1 << 63)
-                            out.append((key, word, shorter == len(word)))
-            yield pd.DataFrame(out, columns=["key", "word", "is_shorter"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, words, shortest = [], [], []
+            for word in batch.column(0).to_pylist():
+                for shorter, text in index_keys(word, frequent):
+                    keys.append(xxhash.xxh3_64_intdigest(text, shorter) - (1 << 63))
+                    words.append(word)
+                    shortest.append(shorter == len(word))
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(words, pa.string()), pa.array(shortest, pa.bool_())],
+                                             ["key", "word", "is_shorter"])
     return run
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """Every pair of distinct ``word`` values that one inserted, deleted or replaced
-    character separates, in both directions: (word, near).  Words have four or
-    more characters."""
-    keys = kept(words.select("word").mapInPandas(_keys(gram_dictionary(words)), "key long, word string, is_shorter boolean"))
+def near_words(words: DataFrame, steps: Steps) -> DataFrame:
+    """Each two distinct ``word`` values that one inserted, deleted or replaced
+    character separates: (a, b).  Words have four or more characters."""
+    keys = steps.keep(words.select("word").mapInArrow(_keys(gram_dictionary(words)), "key long, word string, is_shorter boolean"))
     short = keys.where("is_shorter").select("key", F.col("word").alias("a"))
     other = keys.select("key", F.col("word").alias("b"), F.col("is_shorter").alias("as_long"))
     met = short.join(other, "key").where("(not as_long or a < b) and levenshtein(a, b, 1) = 1")
-    pairs = kept(met.select("a", "b").distinct())
-    return pairs.select(F.col("a").alias("word"), F.col("b").alias("near")).union(pairs.select("b", "a"))
+    pairs = steps.keep(met.select("a", "b").distinct())
+    steps.drop(keys)
+    return pairs
 
 
-def _roots(forms: DataFrame) -> DataFrame:
+def _roots(forms: DataFrame, steps: Steps) -> DataFrame:
     """(word, root) for (word, form): the end of each chain of forms.
 
     Each round doubles the length of the chain behind a row.
     """
-    state = kept(forms.select("word", F.col("form").alias("root")))
-    while True:
+    state, moving = steps.keep(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("moved"))), True
+    while moving:
         ahead = state.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = kept(state.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
-        state = moved.select("word", "root")
-        if not moved.where("moved").take(1):
-            return state
+        moved = steps.keep(state.join(ahead, "root", "left").select(
+            "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+        steps.drop(state)
+        state, moving = moved, bool(moved.where("moved").take(1))
+    return state.select("word", "root")
 
 
 def group_variants(words: DataFrame, times: int = 10) -> DataFrame:
@@ -127,14 +158,19 @@ def group_variants(words: DataFrame, times: int = 10) -> DataFrame:
     """
     if times < 2:
         raise ValueError("a form must be more frequent than its variants")
-    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
-    best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    known = kept(words.select("word", "n").join(best, "word", "left").select(
+    steps = Steps(words.sparkSession)
+    words = steps.keep(words.select("word", "n"))
+    pairs = near_words(words, steps)
+    both = pairs.select(F.col("a").alias("word"), F.col("b").alias("near")).union(pairs.select("b", "a"))
+    near = both.join(words.select(F.col("word").alias("near"), (-F.col("n")).alias("less")), "near")
+    best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct("less", "near")).alias("best"))
+    leads = F.col("best.less") <= -times * F.col("n")
+    known = steps.keep(words.join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.when(-F.col("best.less") >= times * F.col("n"), F.struct(F.col("best.near").alias("form"), (-F.col("best.less")).alias("n"))).alias("lead")))
-    roots = _roots(known.where("lead is not null").select("word", "lead.form"))
-    return known.join(roots, "word", "left").select(
-        "word", F.col("lead.form").alias("form"), F.coalesce("root", "word").alias("root"), "n", "n_near", F.col("lead.n").alias("form_n"))
+        F.when(leads, F.col("best.near")).alias("form"), F.when(leads, -F.col("best.less")).alias("form_n")))
+    steps.drop(words, pairs)
+    roots = _roots(known.where("form is not null"), steps)
+    return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,4 +191,4 @@ def word_counts(docs: DataFrame, least_chars: int, least_count: int, text_col: s
 
 def corpus_variants(docs: DataFrame, least_chars: int = 7, least_count: int = 2, times: int = 10, text_col: str = "text") -> DataFrame:
     """:func:`group_variants` for the words of whole texts."""
-    return group_variants(kept(word_counts(docs, least_chars, least_count, text_col)), times)
+    return group_variants(word_counts(docs, least_chars, least_count, text_col), times)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinrisk.session import shared_root
+from clinrisk.session import new_run_dir, shared_root
 
 #: Ids that may be broadcast (16 MB); beyond it both sides are shuffled.
 BROADCAST_IDS = 2_000_000
@@ -17,6 +17,30 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Steps:
+    """Tables that a job's later steps read, as files in the shared folder.
+
+    They are smaller there than as checkpoints, and can go once nothing reads them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folders = spark, {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once."""
+        folder = new_run_dir(self._spark, "step")
+        df.write.parquet(folder)
+        table = self._spark.read.schema(df.schema).parquet(folder)
+        self._folders[id(table)] = table, folder
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that :meth:`keep` of this object returned."""
+        for table in tables:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folders.pop(id(table))[1])
+            path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def with_ids(rows: DataFrame, ids: DataFrame, on: str) -> DataFrame:
     """The rows whose id is in ``ids``; texts stay where they are if the ids are few."""
     return rows.join(_sent(ids), on, "left_semi")

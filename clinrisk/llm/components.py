@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinrisk.llm.storage import kept
+from clinrisk.llm.storage import Steps
 
 
 def _to_least(edges: DataFrame) -> DataFrame:
@@ -28,13 +28,16 @@ def components(edges: DataFrame) -> DataFrame:
     longest path.  No edge leaves the executors.
     """
     edges = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
-    state = None
+    steps, state, last = Steps(edges.sparkSession), None, None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _to_least(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         linked = _to_least(large)
         small = linked.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = kept(small.union(linked.select("u", F.col("m").alias("v"))).distinct())
+        edges = steps.keep(small.union(linked.select("u", F.col("m").alias("v"))).distinct())
+        if last is not None:
+            steps.drop(last)
+        last = edges
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinrisk.llm.components import components
-from clinrisk.llm.storage import kept, with_ids
+from clinrisk.llm.storage import Steps, with_ids
 from clinrisk.llm.wordstream import NOT_SPACE, sequence_hashes, utf8, words
 
 #: The least hashes of a set that stand for it when looking for sets without partner.
@@ -37,8 +37,8 @@ SKETCH = 32
 SKETCH_SHARED = 8
 #: Sets compared in one task at a time; larger families are cut into such blocks.
 BLOCK = 2500
-
-_SETS = "id long, n_shingles long, digest binary, sketch array<long>"
+#: Members of a larger family that all others of it are held against first.
+REPRESENTATIVES = 16
 
 
 def _shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -58,15 +58,27 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _described(n: int):
+    """(id, n_shingles, digest) of each text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_shingle_sets(batch.column(1), n))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                _lists([s[:SKETCH] for s in sets]),
-            ], ["id", "n_shingles", "digest", "sketch"])
+            sizes, digests = [], []
+            for own in _shingle_sets(batch.column(1), n):
+                sizes.append(len(own))
+                digests.append(xxhash.xxh3_128_digest(own.tobytes()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())],
+                                             ["id", "n_shingles", "digest"])
+    return run
+
+
+def _sketches(n: int):
+    """(id, n_shingles, sketch): the least hashes of each text's set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, least = [], []
+            for own in _shingle_sets(batch.column(1), n):
+                sizes.append(len(own))
+                least.append(own[:SKETCH].copy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), _lists(least)], ["id", "n_shingles", "sketch"])
     return run
 
 
@@ -134,7 +146,7 @@ def _small_links(sets: DataFrame, boundary: int, threshold: Fraction) -> DataFra
         F.col("id").alias("a"), F.col("head").alias("b")).distinct()
 
 
-def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _families(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     """Group large sets so that linked ones share a family: (node, root).
 
     Linked sets have a common element among the rarest ``size - needed + 1`` of
@@ -149,7 +161,7 @@ def _families(sets: DataFrame, threshold: Fraction) -> DataFrame:
     needed = F.ceil(F.col("n") * threshold.numerator / threshold.denominator)
     own = F.col("n") - F.size("shared")
     spare = (F.col("n") - needed + 1 - own).cast("int")
-    prefix = kept(share.where(spare > 0).select("id", F.explode(F.slice("shared", 1, spare)).alias("s"))
+    prefix = steps.keep(share.where(spare > 0).select("id", F.explode(F.slice("shared", 1, spare)).alias("s"))
                   .select("id", F.col("s.token").alias("token")))
     heads = prefix.groupBy("token").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     return components(prefix.join(heads, "token").select(F.col("id").alias("a"), F.col("head").alias("b")))
@@ -212,28 +224,58 @@ def _family_links(threshold: Fraction):
     return run
 
 
-def _large_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _links_to_representatives(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links of the ``members`` (id, root) of large families with a few of their own."""
+    chosen = members.groupBy("root").agg(F.array_distinct(F.array(*(
+        F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(REPRESENTATIVES)))).alias("ids"))
+    heads = chosen.select("root", F.explode("ids").alias("id")).join(sets, "id").select(
+        "root", F.col("id").alias("head"), F.col("tokens").alias("theirs"))
+    met = sets.join(members, "id").join(heads, "root").where("id <> head").select(
+        "id", "head", F.size("tokens").alias("n"), F.size("theirs").alias("m"), F.size(F.array_intersect("tokens", "theirs")).alias("shared"))
+    return met.where(threshold.denominator * F.col("shared") >= threshold.numerator * (F.col("n") + F.col("m") - F.col("shared"))).select(
+        F.col("id").alias("a"), F.col("head").alias("b"))
+
+
+def _large_links(sets: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     """Links between large sets, compared family by family in bounded blocks.
 
-    Small families share a task; one larger than a block is dealt into blocks by
-    id, and each two blocks meet in a task of their own.
+    Small families share a task.  In a family larger than a block most sets are
+    near copies that a few representatives link; only the sets outside the largest
+    group so linked still meet all others, each two blocks in a task of their own.
     """
-    families = kept(_families(sets, threshold))
+    families = steps.keep(_families(sets, threshold, steps).select(F.col("node").alias("id"), "root"))
     sizes = families.groupBy("root").agg(F.count("*").alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    placed = families.join(sizes, "root").select(
-        F.col("node").alias("id"), "root", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+    placed = families.join(sizes, "root")
     together = max(1, math.ceil(2 * families.count() / BLOCK))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(
-        F.least(k, "block").alias("first"), F.greatest(k, "block").alias("second")))
-    rows = sets.join(placed, "id").select("id", "tokens", "root", "block", "blocks", F.explode(pairs).alias("p")).select(
-        "id", "tokens", "root", "block", "p.first", "p.second",
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(together))).otherwise(-1 - F.col("root")).alias("bin"))
+    small = placed.where(F.col("size") <= BLOCK).select(
+        "id", "root", F.lit(0).alias("block"), F.array(F.lit(0)).alias("others"), F.pmod(F.xxhash64("root"), F.lit(together)).alias("bin"))
+
+    large = steps.keep(placed.where(F.col("size") > BLOCK).select("id", "root"))
+    if not large.take(1):
+        return _compared(sets, small, threshold)
+    star = steps.keep(_links_to_representatives(sets, large, threshold))
+    groups = steps.keep(large.join(components(star).withColumnRenamed("root", "group"), F.col("id") == F.col("node"), "left").select("id", "root", "group"))
+    counts = groups.groupBy("root", "group").agg(F.count("*").alias("n"))
+    main = counts.where("group is not null").groupBy("root").agg(F.max_by("group", F.struct("n", "group")).alias("main"))
+    marked = groups.join(main, "root", "left").select("id", "root", F.coalesce(F.col("group") == F.col("main"), F.lit(False)).alias("linked"))
+    shares = marked.groupBy("root").agg(*(F.ceil(F.count_if(side) / BLOCK).cast("int").alias(name)
+                                          for name, side in (("open", ~F.col("linked")), ("done", F.col("linked")))))
+    # Blocks of open sets come first and meet every block; those of linked sets meet only them.
+    dealt = marked.join(shares, "root").where("open > 0").select(
+        "id", "root", F.when(F.col("linked"), F.col("open") + F.pmod(F.xxhash64("id"), "done")).otherwise(F.pmod(F.xxhash64("id"), "open")).cast("int").alias("block"),
+        F.sequence(F.lit(0), F.when(F.col("linked"), F.col("open")).otherwise(F.col("open") + F.col("done")) - 1).alias("others"), (-1 - F.col("root")).alias("bin"))
+    return star.union(_compared(sets, small.union(dealt), threshold))
+
+
+def _compared(sets: DataFrame, dealt: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links between the sets of each two blocks that ``dealt`` brings together."""
+    pairs = F.transform("others", lambda k: F.struct(F.least(k, "block").alias("first"), F.greatest(k, "block").alias("second")))
+    rows = sets.join(dealt, "id").select("id", "tokens", "root", "block", "bin", F.inline(pairs))
     return rows.groupBy("bin", "first", "second").applyInPandas(_family_links(threshold), "a long, b long")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      n: int = 5, threshold: float = 0.8) -> DataFrame:
+                      n: int = 5, threshold: float = 0.8, exact: bool = False) -> DataFrame:
     """One row per document: ``id_col``, n_shingles, component_id.
 
     Words are what ASCII white space separates, with A-Z in lower case; a
@@ -243,30 +285,39 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shingle and stands alone; equal texts link, repeated rows come back as often
     as they came in, and other columns are ignored.  ``threshold`` is 0.8 or more.
 
-    Only the choice of sets that can have a partner is a matter of chance, by
-    the hash values of their shingles (see ``SKETCH_SHARED``).
+    Larger sets without a partner are told by a few of their shingles, which misses
+    a link with a chance of about 2 in 10**12 (see ``SKETCH_SHARED``).  With ``exact``
+    all sets are compared by all their shingles, at a higher cost.
     """
     share = Fraction(str(threshold))
     if share < Fraction(4, 5):
         raise ValueError("the threshold must be 0.8 or more")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows = kept(texts.mapInArrow(_described(n), _SETS))
-    filled = rows.where("n_shingles > 0")
-    sets = kept(filled.groupBy("digest").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
-                                             F.first("sketch").alias("sketch")))
+    steps = Steps(docs.sparkSession)
+    rows = steps.keep(texts.mapInArrow(_described(n), "id long, n_shingles long, digest binary"))
+    classes = steps.keep(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("id")))
+    sets = steps.keep(with_ids(texts, classes.select("id"), "id").mapInArrow(
+        _sketches(n), "id long, n_shingles long, sketch array<long>").dropDuplicates(["id"]))
 
     tokens = sets.select("id", F.explode("sketch").alias("token"))
     lists = tokens.groupBy("token").agg(F.count("*").alias("df"), F.min("id").alias("id"))
-    single = lists.where("df = 1").groupBy("id").agg(F.count("*").alias("single")).where(F.col("single") > SKETCH - SKETCH_SHARED)
+    single = lists.where("df = 1").groupBy("id").agg(F.count("*").alias("single"))
     postings, distinct = tokens.agg(F.count("*"), F.approx_count_distinct("token")).first()
     boundary = size_boundary(postings / max(1, distinct), share)
 
-    large = sets.where(F.col("n_shingles") > boundary).join(single, "id", "left_anti").select("id")
-    full = kept(with_ids(texts, large, "id").dropDuplicates(["id"]).mapInArrow(_full_sets(n), "id long, tokens array<long>"))
-    links = kept(_small_links(sets, boundary, share).union(_large_links(full, share)))
+    # Sketches of sets up to this size, and of all their partners, are complete.
+    whole = F.col("n_shingles") <= math.floor(SKETCH * share)
+    needed = F.ceil(F.col("n_shingles") * share.numerator / share.denominator)
+    alone = F.when(whole, F.col("n_shingles") - F.col("single") < needed).otherwise(F.lit(not exact) & (F.col("single") > SKETCH - SKETCH_SHARED))
+    partnered = steps.keep(sets.join(single, "id", "left").where(~F.coalesce(alone, F.lit(False))).drop("single"))
+    steps.drop(sets)
+    large = partnered.where(F.col("n_shingles") > boundary).select("id")
+    full = steps.keep(with_ids(texts, large, "id").dropDuplicates(["id"]).mapInArrow(_full_sets(n), "id long, tokens array<long>"))
+    links = steps.keep(_small_links(partnered, boundary, share).union(_large_links(full, share, steps)))
+    steps.drop(full, partnered)
     roots = components(links)
 
-    classes = sets.join(roots, sets["id"] == roots["node"], "left").select(
+    classes = classes.join(roots, classes["id"] == roots["node"], "left").select(
         "digest", F.coalesce("root", "id").alias("component_id"))
     return rows.join(classes, "digest", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

@@ -60,13 +60,15 @@ class Preprocessing:
 
     # ------------------------------------------------------------ apply
 
-    def impute(self, df: DataFrame) -> DataFrame:
-        """Fill nulls with the train medians (numerics as double) and modes."""
-        fills = {**self.medians, **self.modes}
-        return fill_values(df, fills, as_double=self.spec.numeric)
-
-    def feature_array(self):
-        """The features of an imputed row as one array, in feature order."""
+    def impute(self, df: DataFrame, numerics: bool = True) -> DataFrame:
+        """Fill nulls with the train medians (numerics as double) and modes;
+        without ``numerics``, with the modes only."""
+        fills = {**(self.medians if numerics else {}), **self.modes}
+        return fill_values(df, fills, as_double=self.spec.numeric if numerics else ())
+
+    def feature_array(self, missing: float = 0.0):
+        """The features of an imputed row as one array, in feature order.
+        ``missing`` stands for numerics that are still null."""
         s = self.spec
         exprs = []
         for c in s.scaled:
@@ -80,18 +82,23 @@ class Preprocessing:
                 year = F.coalesce(year, F.lit(self.year_median))
             exprs.append(year)
         # MLlib needs every element; a column with no train values at all becomes 0.
-        plain = F.array(*[F.coalesce(e.cast("double"), F.lit(0.0)) for e in exprs]).cast("array<double>")
+        plain = F.array(*[F.coalesce(e.cast("double"), F.lit(missing)) for e in exprs]).cast("array<double>")
         return F.concat(plain, *[indicators(c, self.levels[c]) for c in s.one_hot if self.levels.get(c)])
 
-    def features(self, imputed: DataFrame, keep) -> DataFrame:
+    def features(self, imputed: DataFrame, keep, missing: float = 0.0) -> DataFrame:
         """``keep`` columns plus the ordered ``features`` array (names as metadata)."""
-        out = imputed.select(*[F.col(c) for c in keep], self.feature_array().alias(FEATURES))
+        out = imputed.select(*[F.col(c) for c in keep], self.feature_array(missing).alias(FEATURES))
         return with_feature_names(out, self.feature_names)
 
     def prepare(self, raw: DataFrame, keep) -> DataFrame:
         """Impute then encode raw rows; no row is filtered."""
         return self.features(self.impute(raw), keep)
 
+    def prepare_with_gaps(self, raw: DataFrame, keep) -> DataFrame:
+        """Encode raw rows with NaN for each numeric without a value, for models
+        that learn what a missing value means."""
+        return self.features(self.impute(raw, numerics=False), keep, missing=float("nan"))
+
     # ------------------------------------------------------------ persist
 
     def to_rows(self) -> list[tuple[str, str, str]]:

@@ -9,17 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinrisk.modeling.boosting import BoostedTrees, fit_boosted_trees
 from clinrisk.modeling.bundle import Bundle, Registry
 from clinrisk.modeling.models import (
     fit_forest, ml_input, model_families, positive_score, score, training_input, tune_forest,
 )
+from clinrisk.modeling.ordered_boosting import OrderedBoosting
 from clinrisk.modeling.preprocessing import Preprocessing
+from clinrisk.operators.category_codes import category_statistics, codes_of_new
+from clinrisk.operators.category_codes import ordered_codes as codes_by_order
 from clinrisk.operators.metrics import confusion_metrics, roc_auc
+from clinrisk.operators.neighbours import classify_by_neighbours
 from clinrisk.operators.sampling import fold_of
 from clinrisk.plans import training as stages
 from clinrisk.session import new_run_dir, read_table
 from clinrisk.sources.csv import read_csv_text
-from clinrisk.sources.feature_tables import read_feature_table, to_long
+from clinrisk.sources.feature_tables import FEATURES, feature_names, read_feature_table, to_long
 from clinrisk.spec import HEART, HEART_TABLE, SCORING_TABLE, SPLIT_SEED
 
 
@@ -154,6 +159,67 @@ def saved_model_predict(spark, tables_dir):
     return bundle.score_raw(raw_test, [HEART.key]).select(HEART.key, "prediction", "risk_score")
 
 
+def with_gaps(spark, layout: stages.TrainingLayout, out: stages.TransformOutput) -> tuple[DataFrame, DataFrame]:
+    """The rows of both feature tables, but NaN for each numeric that had no value."""
+    tables = []
+    for path, table in ((layout.train_csv, out.train), (layout.test_csv, out.test)):
+        raw = stages.read_csv_typed(spark, path, stages.csv_types(HEART)).join(table.select(HEART.key, "label"), HEART.key)
+        tables.append(out.preprocessing.prepare_with_gaps(raw, [HEART.key, "label"]))
+    return tables[0], tables[1]
+
+
+def train_second_order_boosting(spark, tables_dir):
+    """Fit boosted trees that learn where missing measurements belong; save them
+    beside the preprocessing, and predict the test records with the saved model."""
+    layout, out = prepared(spark, tables_dir, "second_order_boosting")
+    train, test = with_gaps(spark, layout, out)
+    fit_boosted_trees(train).save(spark, f"{layout.root}/boosted_trees")
+    return BoostedTrees.load(spark, f"{layout.root}/boosted_trees").score(test, [HEART.key])
+
+
+def imputed_rows(spark, layout: stages.TrainingLayout, out: stages.TransformOutput) -> tuple[DataFrame, DataFrame]:
+    """The records behind both feature tables, imputed but not encoded."""
+    return tuple(spark.read.parquet(f"{layout.work}/imputed_{split}").join(table.select(HEART.key), HEART.key, "left_semi")
+                 for split, table in (("train", out.train), ("test", out.test)))
+
+
+def ordered_category_codes(spark, tables_dir):
+    """Codes of all category levels, for train records from earlier ones only."""
+    layout, out = prepared(spark, tables_dir, "ordered_category_codes")
+    train, test = imputed_rows(spark, layout, out)
+    statistics = category_statistics(train, HEART.categorical, HEART.label)
+    coded = {"train": codes_by_order(train, HEART.categorical, HEART.key, HEART.label),
+             "test": codes_of_new(test, statistics, HEART.categorical, HEART.key)}
+    tagged = [codes.select(HEART.key, F.lit(split).alias("split"), "column_name", "code") for split, codes in coded.items()]
+    return tagged[0].union(tagged[1])
+
+
+def train_ordered_boosting(spark, tables_dir):
+    """Fit boosted trees on ordered category codes; save them with the category
+    statistics, and predict the test records with the saved model."""
+    layout, out = prepared(spark, tables_dir, "ordered_boosting")
+    train, test = imputed_rows(spark, layout, out)
+    OrderedBoosting.fit(out.preprocessing, train).save(spark, f"{layout.root}/ordered_boosting")
+    return OrderedBoosting.load(spark, HEART, f"{layout.root}/ordered_boosting").score(test)
+
+
+def with_scaled_year(out: stages.TransformOutput) -> tuple[DataFrame, DataFrame]:
+    """Both feature tables with the year scaled to the train range as well, for
+    models that compare features by their distance."""
+    at = feature_names(out.train).index(HEART.year_column)
+    year = F.col(FEATURES)[at]
+    low, high = out.train.agg(F.min(year), F.max(year)).first()
+    span = (high - low) or 1.0 if low is not None else 1.0
+    scaled = F.transform(FEATURES, lambda x, i: F.when(i == at, (x - F.lit(low or 0.0)) / F.lit(span)).otherwise(x))
+    return tuple(table.withColumn(FEATURES, scaled) for table in (out.train, out.test))
+
+
+def nearest_neighbour_predict(spark, tables_dir):
+    """Classify each test record by the five most similar train records."""
+    _, out = prepared(spark, tables_dir, "nearest_neighbours")
+    return classify_by_neighbours(*with_scaled_year(out))
+
+
 def compare_models(spark, tables_dir):
     """Five classifier families fitted on the same train table; class-1
     metrics and AUC on the same test table."""
@@ -168,7 +234,7 @@ def compare_models(spark, tables_dir):
         m = confusion_metrics(scored, "label", "prediction").select(
             "accuracy", "precision_score", "recall_score", "f1_score"
         )
-        auc = roc_auc(scored, "label", "score").select("auc")
+        auc = roc_auc(scored.withColumn("positive", (F.col("label") == 1).cast("int")), "positive", "score").select("auc")
         row = m.first().asDict()
         row["auc"] = auc.first()["auc"]
         part = spark.createDataFrame([(name, row["accuracy"], row["precision_score"], row["recall_score"],

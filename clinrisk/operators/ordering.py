@@ -1,6 +1,6 @@
-"""Running totals over a sorted column without a one-task window.
+"""Running totals and ranks over sorted rows without a one-task window.
 
-Rows are cut into ranges at approximate quantiles of the sort column, as many as
+For totals, rows are cut into ranges at approximate quantiles of the sort column, as many as
 a shuffle has partitions.  Each range's totals give what comes before it, and a
 window inside the range finishes the running sum.  The result is exact.
 """
@@ -11,6 +11,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinrisk.session import shared_root
+
 
 def running_totals_before(df: DataFrame, order_col: str, value_cols, by=()) -> DataFrame:
     """Add ``<value>_before``: the sum of ``value`` over rows with a smaller
@@ -29,3 +31,21 @@ def running_totals_before(df: DataFrame, order_col: str, value_cols, by=()) -> D
     inside = Window.partitionBy(*by, "__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     return tagged.join(starts, [*by, "__range"]).select(*df.columns, *[
         (F.coalesce(F.sum(v).over(inside), F.lit(0)) + F.col(f"__{v}_start")).alias(f"{v}_before") for v in value_cols])
+
+
+def ranked(rows: DataFrame, *order) -> DataFrame:
+    """Add ``rank``, from 1 in the given order, without bringing the rows together.
+
+    The sort deals rows into ranges; a row's rank is its place in its range plus
+    the sizes of the ranges before it.
+    """
+    spark = rows.sparkSession
+    shared_root(spark)  # makes sure that a checkpoint folder is set
+    placed = rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    part, total, starts = F.shiftright("_place", 33), 0, []
+    for number, size in sorted(placed.groupBy(part).count().collect()):  # one row per range
+        starts.append((number, total))
+        total += size
+    before = spark.createDataFrame(starts, "_part long, _before long")
+    return placed.join(F.broadcast(before), part == F.col("_part")).withColumn(
+        "rank", F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1).drop("_place", "_part", "_before")

@@ -6,14 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinrisk.modeling.propensity import propensity_scores
 from clinrisk.operators import cohort
+from clinrisk.operators.matching import nearest_matches
 from clinrisk.operators.merging import latest_per_key, max_per_key
 from clinrisk.operators.profiling import missing_by_group
 from clinrisk.plans import training as stages
 from clinrisk.session import new_run_dir
 from clinrisk.sources.clinical import DECLARED_SCHEMAS, load_extract, read_declared
 from clinrisk.sources.keyed_table import KeyedTable
-from clinrisk.spec import CATEGORICAL, HEART, MEASUREMENTS, NUMERIC, SPLIT_SEED
+from clinrisk.spec import ADMISSION_ATTRIBUTES, CATEGORICAL, HEART, MEASUREMENTS, NUMERIC, SPLIT_SEED
 
 # A lab result is replaced by one stored later; ties go to the larger id.
 LAB_KEYS = ("specimen_id", "itemid")
@@ -76,6 +78,25 @@ def cohort_matched_controls(spark, tables_dir):
     return cohort.matched_controls(patients, cohort.cohort_by_code_prefix(diagnoses), SPLIT_SEED)
 
 
+#: Farthest scores that may be matched, in standard deviations of the score.
+CALIPER = 0.2
+
+
+def propensity_matched_controls(spark, tables_dir):
+    """Match each case with the non-case patient whose demographics and admission
+    details made them as likely a case; write the matched ones as a cohort."""
+    patients, admissions, diagnoses = _tables(spark, tables_dir, "patients", "admissions", "diagnoses_icd")
+    cases = cohort.cohort_by_code_prefix(diagnoses).select("subject_id", F.lit(1).alias("heart_flag"))
+    people = cohort.patient_demographics(patients, admissions).join(cases, "subject_id", "left").fillna(0, ["heart_flag"])
+    scored = propensity_scores(people, "anchor_age", ["gender", *ADMISSION_ATTRIBUTES], "heart_flag").select(
+        "subject_id", "heart_flag", "score").checkpoint()
+    limit = CALIPER * (scored.agg(F.stddev_pop("score")).first()[0] or 0.0)
+    matches = nearest_matches(scored, limit, "subject_id", "heart_flag")
+    out = scored.join(matches, "subject_id", "left").select("subject_id", "heart_flag", "score", "match_id").checkpoint()
+    out.where("match_id is not null").write.parquet(f"{new_run_dir(spark, 'propensity_matched_controls')}/cohort")
+    return out
+
+
 def entity_max_features(spark, tables_dir):
     labs, chart = _tables(spark, tables_dir, "labevents", "chartevents")
     return cohort.entity_max_features(labs, chart)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinrisk.functions import first_year, map_codes
 from clinrisk.operators import cleaning, encoding, profiling, sampling, validation
+from clinrisk.operators.power_transform import fit_powers, power_expr
 from clinrisk.session import new_run_dir, read_table
 from clinrisk.sources.csv import read_csv_text, cast_by_name, schema_types, write_csv
 from clinrisk.sources.documents import scan_documents as scan
@@ -234,6 +235,14 @@ def skew_correction(spark, tables_dir):
     return encoding.long_values(rows, [HEART.key, "split"], values, {"transformed": chosen})
 
 
+def power_transform(spark, tables_dir):
+    """Raise each measurement to the power that makes its train values most nearly normal."""
+    rows = _imputed_split(spark, tables_dir)
+    powers = fit_powers(rows.where(F.col("split") == "train"), NUMERIC)
+    entries = F.array(*(F.struct(F.lit(c).alias("column_name"), F.lit(powers[c]).alias("power"), power_expr(c, powers[c]).alias("value")) for c in NUMERIC))
+    return rows.select(HEART.key, "split", F.inline(entries))
+
+
 # ------------------------------------------------------------------ validation
 
 def validate_column_count(spark, tables_dir):

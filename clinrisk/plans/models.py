@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clinrisk.modeling.boosting import BoostedTrees, fit_boosted_trees
 from clinrisk.modeling.bundle import Bundle, Registry
+from clinrisk.modeling.kernel_machine import KernelMachine, fit_kernel_machine
 from clinrisk.modeling.models import (
     fit_forest, ml_input, model_families, positive_score, score, training_input, tune_forest,
 )
@@ -220,6 +221,15 @@ def nearest_neighbour_predict(spark, tables_dir):
     return classify_by_neighbours(*with_scaled_year(out))
 
 
+def train_kernel_svm(spark, tables_dir):
+    """Fit a support vector machine with a radial kernel; save it, and predict the
+    test records with the saved machine."""
+    layout, out = prepared(spark, tables_dir, "kernel_svm")
+    train, test = with_scaled_year(out)
+    fit_kernel_machine(train).save(spark, f"{layout.root}/kernel_machine")
+    return KernelMachine.load(spark, f"{layout.root}/kernel_machine").score(test, [HEART.key])
+
+
 def compare_models(spark, tables_dir):
     """Five classifier families fitted on the same train table; class-1
     metrics and AUC on the same test table."""

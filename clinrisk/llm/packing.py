@@ -14,7 +14,7 @@ import base64
 import math
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -32,11 +32,11 @@ RANKED_TOGETHER = 200_000
 
 
 @lru_cache(maxsize=2)
-def tokenizer(ranks_path: str) -> tiktoken.Encoding:
-    """A byte-level tokenizer from its rank file; special strings are plain text."""
+def tokenizer(ranks_path: str, special: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """A byte-level tokenizer from its rank file, with the ids of special strings."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(special))
 
 
 def cut_points(total: int, length: int) -> list[int]:
@@ -46,9 +46,15 @@ def cut_points(total: int, length: int) -> list[int]:
     return [0, *range(total % length or length, total + 1, length)]
 
 
-def _pieces(ranks_path: str, length: int, end_id: int):
+def _pieces(ranks_path: str, length: int, end_id: int, special: tuple[tuple[str, int], ...]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(ranks_path).encode_ordinary
+        encoding = tokenizer(ranks_path, special)
+
+        def encode(text: str) -> list[int]:
+            if any(mark in text for mark, _ in special):
+                return encoding.encode(text, allowed_special="all")
+            return encoding.encode_ordinary(text)
+
         for batch in batches:
             ids, pieces, starts, lengths, sums = [], [], [], [], []
             for id_, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -132,17 +138,18 @@ def _placed(places: list[tuple[int, int, int, int, int]]):
 
 
 def pack_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 2048, end_id: int = 0) -> DataFrame:
+                   length: int = 2048, end_id: int = 0, special: Mapping[str, int] | None = None) -> DataFrame:
     """One row per piece: id, piece, start, length, ids_crc32, sequence_id, offset.
 
     A document is its text's token ids and ``end_id``; a null or empty text is
     ``end_id`` alone.  Only documents longer than ``length`` are cut.  Pieces lie
     in their sequence without gaps from offset 0.  Rows that repeat are packed as
     often as they occur, columns other than the two named are ignored, and an
-    empty table gives no piece.  ``ranks_path`` must be readable on every executor.
+    empty table gives no piece.  ``special`` strings inside texts become their one
+    id; without it they are plain text.  ``ranks_path`` must be readable on every executor.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    pieces = kept(texts.mapInArrow(_pieces(ranks_path, length, end_id),
+    pieces = kept(texts.mapInArrow(_pieces(ranks_path, length, end_id, tuple((special or {}).items())),
                                    "id long, piece int, start long, length long, ids_crc32 long"))
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}  # one per length
     spread = math.ceil(sum(counts.values()) / RANKED_TOGETHER) or 1

@@ -44,9 +44,13 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), rules)
 
 
+#: What the vocabulary of packed documents has beside its ranks.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"), special=SPECIAL_TOKENS)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,26 +33,55 @@ _STEP = PIECE - WINDOW + 1
 _PIECES = f"(?=(.{{{WINDOW},{PIECE}}})).{{1,{_STEP}}}"
 
 _FOUND = "array<struct<start:int,end:int,value:string>>"
+_SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+#: Matches handled together, for texts with very many.
+BLOCK = 256
 
 
-def _located(text: Column, pattern: str, values: Column) -> Column:
-    """Where the matches ``values`` of a pattern lie, in code points from 0.
+def _blocks(items: Column) -> Column:
+    """A list cut into lists of ``BLOCK`` items."""
+    count = F.ceil(F.size(items) / BLOCK).cast("int")
+    return F.transform(F.slice(F.sequence(F.lit(0), count), 1, count), lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
 
-    Splitting at the pattern gives the stretches between matches; adding up the
-    lengths of both gives the positions.
-    """
-    steps = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.struct(
-        F.length(gap).alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
 
+def _with_states(blocks: Column, first: Column, advance) -> Column:
+    """(items, at) for each block: what ``advance(at, item)`` has made of ``first`` in
+    the blocks before it."""
+    states = F.aggregate(blocks, F.array(first).cast("array<int>"), lambda done, items: F.array_append(
+        done, F.aggregate(items, F.element_at(done, -1), advance)).cast("array<int>"))
+    return F.zip_with(blocks, F.slice(states, 1, F.size(blocks)), lambda items, at: F.struct(items.alias("items"), at.alias("at")))
+
+
+def _scanned(column: Column, found: str, advance, entry) -> Column:
+    """``entry(at, item)`` of all items of the blocks, without those that are null.
+
+    Adding to a list copies it, so results are gathered block by block.
+    """
     def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + x["gap"]
-        end = begin + F.coalesce(F.length(x["value"]), F.lit(0))
-        match = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(x["value"].isNull(), state["found"]).otherwise(
-            F.array_append(state["found"], match)).cast(_FOUND).alias("found"))
+        made = entry(state["at"], x)
+        return F.struct(advance(state["at"], x).alias("at"), F.when(made.isNull(), state["found"]).otherwise(
+            F.array_append(state["found"], made)).cast(found).alias("found"))
+
+    return F.flatten(F.transform(column, lambda block: F.aggregate(
+        block["items"], F.struct(block["at"].alias("at"), F.array().cast(found).alias("found")), step, lambda s: s["found"])))
+
+
+def _stretches(text: Column, pattern: str, values: Column) -> Column:
+    """(gap, value) for each of the matches ``values`` of a pattern: the length of the
+    text before it, from the last match on, which splitting at the pattern gives."""
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
+    return F.when(F.size(values) > 0, _blocks(F.zip_with(gaps, values, lambda gap, value: F.struct(
+        F.length(gap).alias("gap"), value.alias("value"))))).otherwise(F.array().cast("array<array<struct<gap:int,value:string>>>"))
 
-    return F.when(F.size(values) > 0, F.aggregate(steps, start, step, lambda s: s["found"])).otherwise(F.array().cast(_FOUND))
+
+def _end(at: Column, x: Column) -> Column:
+    return at + x["gap"] + F.length(x["value"])
+
+
+def _located(blocks: Column) -> Column:
+    """Where matches lie, in code points from 0."""
+    return _scanned(blocks, _FOUND, _end, lambda at, x: F.struct(
+        (at + x["gap"]).alias("start"), _end(at, x).alias("end"), x["value"].alias("value")))
 
 
 def _random_part(value: Column, threshold: float) -> Column:
@@ -118,12 +147,22 @@ def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != out_col)).alias("row")
     values = docs.select(row, F.col(text_col).alias("text")).select("row", "text", *(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias(kind) for kind, pattern in forms))
-    found = values.select("row", *(_located(text, pattern, F.col(kind)).alias(kind) for kind, pattern in forms))
-    known = F.concat(*(_known(kind, i, F.col(kind), pattern, least) for i, (kind, pattern, least) in enumerate(KNOWN_FORMS)))
-    random = F.concat(*(_random(kind, len(KNOWN_FORMS) + i, F.col(kind), bits) for i, (kind, _, bits) in enumerate(CHARACTER_CLASSES)))
-    both = found.select("row", known.alias("known"), random.alias("random"))
-    new = F.filter("random", lambda r: ~F.exists("known", lambda k: (k["start"] <= r["start"]) & (r["end"] <= k["end"])))
-    return both.select("row.*", F.array_sort(F.concat("known", new)).alias(out_col))
+    kinds = [kind for kind, _ in forms]
+    cut = values.select("row", *(_stretches(text, pattern, F.col(kind)).alias(kind) for kind, pattern in forms))
+    placed = cut.select("row", *(_with_states(F.col(kind), F.lit(0), _end).alias(kind) for kind in kinds))
+    found = placed.select("row", *(_located(F.col(kind)).alias(kind) for kind in kinds))
+    known = [_known(kind, i, F.col(kind), pattern, least) for i, (kind, pattern, least) in enumerate(KNOWN_FORMS)]
+    random = [_random(kind, len(KNOWN_FORMS) + i, F.col(kind), bits) for i, (kind, _, bits) in enumerate(CHARACTER_CLASSES)]
+    spans = found.select("row", F.array_sort(F.concat(*known, *random)).cast(_SPANS).alias("spans"))
+
+    # In order of their starts, a random span lies in a known one if one before it reaches as far.
+    def reach(at: Column, x: Column) -> Column:
+        return F.when(x["rank"] < len(KNOWN_FORMS), F.greatest(at, x["end"])).otherwise(at)
+
+    swept = spans.select("row", _blocks(F.col("spans")).alias("spans")).select(
+        "row", _with_states(F.col("spans"), F.lit(0), reach).alias("spans"))
+    return swept.select("row.*", _scanned(F.col("spans"), _SPANS, reach, lambda at, x: F.when(
+        (x["rank"] < len(KNOWN_FORMS)) | (x["end"] > at), x)).alias(out_col))
 
 
 def listed_spans(spans: Column) -> Column:
@@ -133,14 +172,24 @@ def listed_spans(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, marker: str = "[SECRET]") -> Column:
     """The text with each stretch of touching or overlapping spans replaced."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        fresh = (s["start"] > state["at"]) | (F.size(state["parts"]) == 0)
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(fresh, F.array_append(state["parts"], gap)).otherwise(
-            state["parts"]).cast("array<string>").alias("parts"))
-
-    joined = F.aggregate(spans, start, step, lambda s: F.array_join(
-        F.array_append(s["parts"], F.substring(text, s["at"] + 1, F.length(text))), marker))
+    def furthest(at: Column, x: Column) -> Column:
+        return F.greatest(at, x["end"])
+
+    def with_text(block: Column) -> Column:
+        # Reaching a character takes longer the further in it stands, so a block's part of the text is cut out first.
+        size = F.greatest(F.element_at(block["items"], -1)["start"] - block["at"], F.lit(0))
+        return F.struct(block["items"].alias("items"), block["at"].alias("at"), F.substring(text, block["at"] + 1, size).alias("own"))
+
+    def clean(block: Column) -> Column:
+        def step(state: Column, x: Column) -> Column:
+            gap = F.substring(block["own"], state["at"] - block["at"] + 1, x["start"] - state["at"])
+            fresh = (x["start"] > state["at"]) | (state["at"] == 0)
+            return F.struct(furthest(state["at"], x).alias("at"), F.when(fresh, F.array_append(state["parts"], F.concat(gap, F.lit(marker)))).otherwise(
+                state["parts"]).cast("array<string>").alias("parts"))
+
+        start = F.struct(block["at"].alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(block["items"], start, step, lambda s: F.array_join(s["parts"], ""))
+
+    last = F.aggregate(spans, F.lit(0), furthest)
+    joined = F.concat(F.array_join(F.transform(F.transform(_with_states(_blocks(spans), F.lit(0), furthest), with_text), clean), ""), F.substring(text, last + 1, F.length(text)))
     return F.when(F.size(spans) > 0, joined).otherwise(text)

@@ -46,7 +46,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2048 tokens."""
-    return packing.pack_documents(docs, queries.vocabulary("byte_bpe_50k.tiktoken"))
+    return packing.pack_documents(docs, queries.vocabulary("byte_bpe_50k.tiktoken"), special=queries.SPECIAL_TOKENS)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -9,6 +9,8 @@ from clinrisk.session import new_run_dir, shared_root
 
 #: Ids that may be broadcast (16 MB); beyond it both sides are shuffled.
 BROADCAST_IDS = 2_000_000
+#: Bytes that a task gathers before it writes them to a step's file.
+ROW_GROUP = 16 << 20
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ class Steps:
     def keep(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once."""
         folder = new_run_dir(self._spark, "step")
-        df.write.parquet(folder)
+        df.write.option("parquet.block.size", ROW_GROUP).parquet(folder)
         table = self._spark.read.schema(df.schema).parquet(folder)
         self._folders[id(table)] = table, folder
         return table

@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinrisk.llm.arrow_words import text_slices
 from clinrisk.llm.components import components
 from clinrisk.llm.storage import Steps, with_ids
 from clinrisk.llm.wordstream import NOT_SPACE, sequence_hashes, utf8, words
@@ -51,6 +52,12 @@ def _shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
         yield np.unique(sequence_hashes(own, min(n, len(own)))) if len(own) else own
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows (id, text) with a bounded amount of text at a time."""
+    for batch in batches:
+        yield from text_slices(batch, 1)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *(len(x) for x in arrays)]).astype(np.int32)
     flat = np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)
@@ -60,7 +67,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 def _described(n: int):
     """(id, n_shingles, digest) of each text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, digests = [], []
             for own in _shingle_sets(batch.column(1), n):
                 sizes.append(len(own))
@@ -73,7 +80,7 @@ def _described(n: int):
 def _sketches(n: int):
     """(id, n_shingles, sketch): the least hashes of each text's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, least = [], []
             for own in _shingle_sets(batch.column(1), n):
                 sizes.append(len(own))
@@ -84,7 +91,7 @@ def _sketches(n: int):
 
 def _full_sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sets = list(_shingle_sets(batch.column(1), n))
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], ["id", "tokens"])
     return run

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -20,6 +21,11 @@ from pyspark.sql import functions as F
 from clinrisk.sources.feature_tables import FEATURES
 from clinrisk.spec import MODEL_SEED
 
+#: Rows of a training partition: some 100 MB with a hundred features.
+PARTITION_ROWS = 100_000
+#: Small tables are spread over so many tasks all the same.
+LEAST_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -53,16 +59,16 @@ def ml_input(df: DataFrame, label: str = "label") -> DataFrame:
     return out
 
 
-def training_input(df: DataFrame, key: str = "_id", label: str = "label", partitions: int | None = None) -> DataFrame:
-    """MLlib input spread over the cluster by hashing the record key.
+def training_input(df: DataFrame, key: str = "_id", label: str = "label") -> DataFrame:
+    """MLlib input spread over tasks by hashing the record key.
 
     A feature table written from few rows may be one file, and tree growing
-    would then run in one task; hashing by key spreads it over
-    ``partitions`` (the cluster's default parallelism) deterministically, so
-    the same data, seed and cluster size give the same model.  Rows are sorted
-    within each partition, since bagging draws them in order.
+    would then run in one task.  The number of partitions follows from the number
+    of rows, so partitions stay small enough for any executor, and the same data
+    and seed give the same model on every cluster.  Rows are sorted within each
+    partition, since bagging draws them in order.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = max(LEAST_PARTITIONS, math.ceil(df.count() / PARTITION_ROWS))
     return ml_input(df.repartition(n, key).sortWithinPartitions(key), label)
 
 

@@ -14,7 +14,7 @@ from clinrisk.operators.profiling import missing_by_group
 from clinrisk.plans import training as stages
 from clinrisk.session import new_run_dir
 from clinrisk.sources.clinical import DECLARED_SCHEMAS, load_extract, read_declared
-from clinrisk.sources.keyed_table import KeyedTable
+from clinrisk.sources.keyed_table import merge_by_key, read_rows
 from clinrisk.spec import ADMISSION_ATTRIBUTES, CATEGORICAL, HEART, MEASUREMENTS, NUMERIC, SPLIT_SEED
 
 # A lab result is replaced by one stored later; ties go to the larger id.
@@ -57,9 +57,9 @@ def labevents_latest_upsert(spark, tables_dir):
     """Merge the lab results into the current-results table by specimen and
     item, keeping the latest stored result of each."""
     (labs,) = _tables(spark, tables_dir, "labevents")
-    table = KeyedTable(spark, f"{new_run_dir(spark, 'labevents_latest_upsert')}/current_results", LAB_KEYS)
-    table.merge(labs, lambda rows: latest_per_key(rows, LAB_KEYS, LAB_ORDER), (table.latest_version() or 0) + 1)
-    return table.read().select(*DECLARED_SCHEMAS["labevents"].names)
+    table = f"{new_run_dir(spark, 'labevents_latest_upsert')}/current_results"
+    merge_by_key(labs, table, LAB_KEYS, lambda rows: latest_per_key(rows, LAB_KEYS, LAB_ORDER))
+    return read_rows(spark, table, labs.schema).select(*DECLARED_SCHEMAS["labevents"].names)
 
 
 def cohort_by_code_prefix(spark, tables_dir):
@@ -144,11 +144,10 @@ def cohort_training_run(spark, tables_dir):
 
 # ------------------------------------------------------------------ incremental maxima
 
-def refresh_maxima(spark: SparkSession, table: KeyedTable, labevents: DataFrame, chartevents: DataFrame,
-                   version: int) -> DataFrame:
-    """Merge the maxima of newly arrived rows into the stored per-patient
-    maxima: the larger of old and new, new subjects inserted.  Re-merging the
-    same rows changes nothing."""
+def refresh_maxima(spark: SparkSession, table: str, labevents: DataFrame, chartevents: DataFrame) -> DataFrame:
+    """Merge the maxima of newly arrived rows into the per-patient maxima stored
+    at ``table``: the larger of old and new, new subjects inserted.  Merging the
+    same rows again changes nothing."""
     updates = cohort.entity_max_features(labevents, chartevents)
-    table.merge(updates, lambda rows: max_per_key(rows, ["subject_id"], MEASUREMENTS), version)
-    return table.read(version)
+    merge_by_key(updates, table, ["subject_id"], lambda rows: max_per_key(rows, ["subject_id"], MEASUREMENTS))
+    return read_rows(spark, table, updates.schema).select(updates.columns)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -35,6 +34,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df):
+    """Compute ``df`` once and keep its rows in the shared folder."""
+    shared_root(df.sparkSession)  # makes sure that a checkpoint folder is set
+    return df.checkpoint()
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -44,14 +49,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_glob(path: str) -> str:
+def _file_system(spark: SparkSession, path: str):
+    """The file system of a path, local or remote, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
+def stream_glob(spark: SparkSession, path: str) -> str:
     """A path the streaming file source accepts.
 
     The file source lists a directory; a single file is wrapped in a one-item
     glob so that it is listed as itself.
     """
     path = path.rstrip("/")
-    if os.path.isfile(path):
-        head, tail = os.path.split(path)
-        return f"{head}/{{{tail}}}"
+    files, place = _file_system(spark, path)
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        head, _, tail = path.rpartition("/")
+        return f"{head}/{{{tail}}}" if head else f"{{{tail}}}"
     return path

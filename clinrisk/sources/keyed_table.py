@@ -1,96 +1,58 @@
-"""A table with one row per key, merged batch by batch.
+"""Parquet tables that grow by merging: only the partitions that new rows fall into are rewritten.
 
-Rows lie in buckets by the hash of their key.  A merge reads and writes only the
-buckets that its keys fall into; the others stay in the files they have.  Each
-merge ends with a small version record that names the folder of every bucket, so
-readers see a whole version or none of it.  A version that finished is never
-written again, so a replayed streaming batch changes nothing.
+The rule that combines stored and new rows must not mind seeing rows again (a
+maximum, the latest row, distinct rows), so that a batch that is merged twice, as
+after a restart, changes nothing.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-BUCKET = "__bucket"
+from clinrisk.session import checkpointed, path_exists
 
+BUCKET = "bucket"
 
-class KeyedTable:
-    """``keys`` are the key columns; ``buckets`` is set by a table's first merge.
 
-    Aim for buckets of about a gigabyte: with fewer, a small batch rewrites more
-    than it must.  The last two versions stay readable.  Older folders that this
-    object wrote itself are removed; it leaves those of earlier runs alone.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 64):
-        self.spark, self.root, self.keys, self.buckets = spark, root.rstrip("/"), list(keys), buckets
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._written: set[str] = set()
-
-    def _record_path(self, version: int) -> str:
-        return f"{self.root}/versions/v={version:012d}"
-
-    def finished(self, version: int) -> bool:
-        return self._fs.exists(self._path(f"{self._record_path(version)}/_SUCCESS"))
-
-    def versions(self) -> list[int]:
-        """Finished versions, oldest first."""
-        folder = self._path(f"{self.root}/versions")
-        found = self._fs.listStatus(folder) if self._fs.exists(folder) else []
-        return sorted(v for v in (int(status.getPath().getName()[2:]) for status in found) if self.finished(v))
-
-    def latest_version(self) -> int | None:
-        return max(self.versions(), default=None)
-
-    def _record(self, version: int) -> dict:
-        return json.loads(self.spark.read.text(self._record_path(version)).first()["value"])
+def merge_partitions(updates: DataFrame, path: str, partition: str, value: Column, rule: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``updates`` into the table at ``path``, partitioned by ``value`` under the name ``partition``.
 
-    def _rows(self, record: dict, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(record["schema"])
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The rows of a version, by default the latest; None before the first merge."""
-        version = self.latest_version() if version is None else version
-        if version is None:
-            return None
-        record = self._record(version)
-        return self._rows(record, sorted(record["folders"].values()))
-
-    def merge(self, updates: DataFrame, rule: Callable[[DataFrame], DataFrame], version: int) -> bool:
-        """Merge ``updates`` as ``version``; False when that version already finished.
-
-        ``rule`` reduces stored and new rows, which share their columns, to one row per key.
-        """
-        if self.finished(version):
-            return False
-        latest = self.latest_version()
-        record = self._record(latest) if latest is not None else {
-            "buckets": self.buckets, "folders": {}, "schema": updates.schema.jsonValue()}
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(record["buckets"])).cast("int")
-        touched = [str(row[0]) for row in updates.select(bucket).distinct().collect()]  # at most one per bucket
-        stored = [record["folders"][b] for b in touched if b in record["folders"]]
-        merged = rule(self._rows(record, stored).unionByName(updates) if stored else updates)
-        data = f"{self.root}/data/v={version:012d}"
-        # Large buckets are split over tasks and small ones share a task.
-        merged.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET).parquet(data)
-        written = {b: f"{data}/{BUCKET}={b}" for b in touched}
-        self._written |= set(written.values())
-        record["folders"] |= written
-        self.spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._record_path(version))
-        self._remove_unused()
-        return True
-
-    def _remove_unused(self) -> None:
-        """Remove bucket folders of this object's own merges that the last two versions don't name."""
-        used = {folder for v in self.versions()[-2:] for folder in self._record(v)["folders"].values()}
-        for folder in self._written - used:
-            self._fs.delete(self._path(folder), True)
-        self._written &= used
+    ``rule`` gets the stored rows of the touched partitions together with the new
+    ones.  Its result replaces these partitions.  A merge has one writer at a time,
+    and readers should wait for its end.  Spark swaps the folders in when all
+    tasks are done; if its driver is lost in that moment, build the table anew from
+    its source.
+    """
+    spark = updates.sparkSession
+    merged = updates
+    stored = path_exists(spark, path)
+    if stored:
+        touched = [row[0] for row in updates.select(value).distinct().collect()]  # one per partition at most
+        at = F.col(partition)
+        old = read_rows(spark, path, updates.schema, partition, updates.select(value.alias(partition)).schema[0].dataType)
+        wanted = at.isin([t for t in touched if t is not None])
+        merged = old.where(wanted | at.isNull() if None in touched else wanted).select(updates.columns).unionByName(updates)
+    # Large partitions are split over tasks and small ones share a task.
+    merged = rule(merged).withColumn(partition, value).hint("rebalance", F.col(partition))
+    if stored:  # the files that the rows come from are about to be replaced
+        merged = checkpointed(merged)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+
+def read_rows(spark: SparkSession, path: str, schema: StructType | str, partition: str = BUCKET, kind: DataType | str = "integer") -> DataFrame:
+    """The table's rows: the columns of ``schema``, then the partition."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(StructType(list(columns)).add(partition, kind)).parquet(path)
+
+
+def merge_by_key(updates: DataFrame, path: str, keys: Sequence[str], rule: Callable[[DataFrame], DataFrame], buckets: int = 64) -> None:
+    """Merge ``updates`` into a table with one row per key, which ``rule`` picks.
+
+    Rows lie in buckets by the hash of their key.  Aim for buckets of about a
+    gigabyte, since a small batch rewrites whole ones, and keep their number.
+    """
+    merge_partitions(updates, path, BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"), rule)

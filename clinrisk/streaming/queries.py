@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinrisk.modeling.bundle import Bundle
 from clinrisk.operators.quantiles import grouped_quantiles
@@ -12,7 +13,7 @@ from clinrisk.plans import training as stages
 from clinrisk.plans.clinical import LAB_KEYS, LAB_ORDER
 from clinrisk.session import new_run_dir, read_table, table_path
 from clinrisk.sources.clinical import DECLARED_SCHEMAS, read_declared
-from clinrisk.sources.keyed_table import KeyedTable
+from clinrisk.sources.keyed_table import read_rows
 from clinrisk.spec import HEART, HEART_TABLE, MEASUREMENT_ITEMS, SCORING_TABLE
 from clinrisk.streaming import jobs
 
@@ -32,7 +33,7 @@ def stream_lab_upsert(spark: SparkSession, tables_dir: str):
     schema = DECLARED_SCHEMAS["labevents"]
     jobs.latest_upsert(spark, table_path(tables_dir, "labevents"), schema, f"{root}/current",
                        f"{root}/checkpoint", LAB_KEYS, LAB_ORDER)
-    return KeyedTable(spark, f"{root}/current", LAB_KEYS).read().select(*schema.names)
+    return read_rows(spark, f"{root}/current", schema).select(*schema.names)
 
 
 def stream_patient_max(spark: SparkSession, tables_dir: str):
@@ -40,7 +41,7 @@ def stream_patient_max(spark: SparkSession, tables_dir: str):
     schema = DECLARED_SCHEMAS["chartevents"]
     jobs.max_upsert(spark, table_path(tables_dir, "chartevents"), schema, f"{root}/maxima",
                     f"{root}/checkpoint", "subject_id", VITALS)
-    return KeyedTable(spark, f"{root}/maxima", ["subject_id"]).read().select("subject_id", *VITALS)
+    return read_rows(spark, f"{root}/maxima", "subject_id long, " + ", ".join(f"{v} double" for v in VITALS)).drop("bucket")
 
 
 def _trained_bundle(spark: SparkSession, tables_dir: str, root: str) -> Bundle:
@@ -55,11 +56,10 @@ def stream_scoring(spark: SparkSession, tables_dir: str):
     root = new_run_dir(spark, "stream_scoring")
     bundle = _trained_bundle(spark, tables_dir, root)
     schema = read_table(spark, tables_dir, SCORING_TABLE).schema
+    answers = StructType([schema["request_id"], schema["received_at"]]).add("prediction", "integer").add("risk_score", "double")
     jobs.scoring_upsert(spark, table_path(tables_dir, SCORING_TABLE), schema, bundle, f"{root}/answers",
                         f"{root}/checkpoint")
-    return KeyedTable(spark, f"{root}/answers", ["request_id"]).read().select(
-        "request_id", "received_at", F.col("prediction").cast("int"), "risk_score"
-    )
+    return read_rows(spark, f"{root}/answers", answers).drop("bucket")
 
 
 def stream_scoring_latency(spark: SparkSession, tables_dir: str):
@@ -67,7 +67,7 @@ def stream_scoring_latency(spark: SparkSession, tables_dir: str):
     root = new_run_dir(spark, "stream_scoring_latency")
     schema = read_table(spark, tables_dir, "scoring_log").schema
     jobs.first_answers(spark, table_path(tables_dir, "scoring_log"), schema, f"{root}/answers", f"{root}/checkpoint")
-    return latency_per_batch(KeyedTable(spark, f"{root}/answers", ["request_id", "received_at"]).read())
+    return latency_per_batch(read_rows(spark, f"{root}/answers", schema))
 
 
 def latency_per_batch(answers):
@@ -90,5 +90,5 @@ def stream_early_warning(spark: SparkSession, tables_dir: str):
     sources = {name: (table_path(tables_dir, name), DECLARED_SCHEMAS[name]) for name in ("labevents", "chartevents")}
     jobs.early_warning(spark, sources, read_declared(spark, tables_dir, "patients"),
                        read_declared(spark, tables_dir, "admissions"), bundle, root)
-    return KeyedTable(spark, f"{root}/risks", ["subject_id"]).read().select(
+    return read_rows(spark, f"{root}/risks", jobs.RISKS).select(
         "subject_id", "measurements", "prediction", "risk_score")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clinrisk.operators.merging import max_per_key
 from clinrisk.sources import clinical, csv, documents
 from clinrisk.sources.documents import read_json_export
-from clinrisk.sources.keyed_table import KeyedTable
+from clinrisk.sources.keyed_table import merge_by_key, merge_partitions, read_rows
 
 # Made-up rows for the test, with text that is hard for CSV.
 ODD_ROWS = [
@@ -81,36 +81,34 @@ def test_extract_load_overwrites(spark, sf0001, scratch):
     assert first == second and all(r.rows_read == r.rows_written for r in first.values())
 
 
-def test_keyed_table_rewrites_only_the_buckets_of_new_keys(spark, scratch):
-    def largest(rows):
-        return max_per_key(rows, ["k"], ["v"])
-
-    table = KeyedTable(spark, f"{scratch}/t", ["k"], buckets=8)
-    assert table.read() is None
-    assert table.merge(spark.range(100).selectExpr("id AS k", "id AS v"), largest, 1)
-    before = set(table.read().inputFiles())
-    assert table.merge(spark.createDataFrame([(3, 500), (3, 400)], "k bigint, v bigint"), largest, 2)
-    after = set(table.read().inputFiles())
-    assert len(after - before) == 1 and len(before - after) == 1
-    assert {r.k: r.v for r in table.read().collect()} == {k: k for k in range(100)} | {3: 500}
-    assert table.read(1).where("k = 3").first().v == 3
-
-
-def test_keyed_table_skips_replays_and_removes_what_no_version_needs(spark, scratch):
-    def largest(rows):
-        return max_per_key(rows, ["k"], ["v"])
-
-    table = KeyedTable(spark, f"{scratch}/t", ["k"], buckets=1)
-    empty = spark.createDataFrame([], "k bigint, v bigint")
-    assert table.merge(empty, largest, 1) and table.read().count() == 0
-    for version in range(2, 6):
-        assert table.merge(spark.createDataFrame([(1, version)], empty.schema), largest, version)
-    assert not table.merge(spark.createDataFrame([(1, 99)], empty.schema), largest, 5)
-    assert table.read().collect() == [(1, 5)] and table.read(4).collect() == [(1, 4)]
-    assert len(glob.glob(f"{scratch}/t/data/*/__bucket=0")) == 2
-    # Another session of the job goes on from there.
-    again = KeyedTable(spark, f"{scratch}/t", ["k"])
-    assert again.merge(empty, largest, 6) and again.read().collect() == [(1, 5)]
+def _largest(rows):
+    return max_per_key(rows, ["k"], ["v"])
+
+
+def test_merge_rewrites_only_the_buckets_of_new_keys(spark, scratch):
+    table = f"{scratch}/t"
+    merge_by_key(spark.range(100).selectExpr("id AS k", "id AS v"), table, ["k"], _largest, buckets=8)
+    before = set(read_rows(spark, table, "k long, v long").inputFiles())
+    merge_by_key(spark.createDataFrame([(3, 500), (3, 400)], "k long, v long"), table, ["k"], _largest, buckets=8)
+    after = read_rows(spark, table, "k long, v long")
+    assert len(set(after.inputFiles()) - before) == 1 and len(before - set(after.inputFiles())) == 1
+    assert {r.k: r.v for r in after.collect()} == {k: k for k in range(100)} | {3: 500}
+
+
+def test_merge_of_no_rows_and_of_the_same_rows(spark, scratch):
+    table, rows = f"{scratch}/t", spark.createDataFrame([(1, 5), (None, 7)], "k long, v long")
+    merge_by_key(rows.limit(0), table, ["k"], _largest)
+    assert read_rows(spark, table, rows.schema).count() == 0
+    for updates in (rows, rows, rows.limit(0)):
+        merge_by_key(updates, table, ["k"], _largest)
+        assert sorted(read_rows(spark, table, rows.schema).select("v").collect()) == [(5,), (7,)]
+
+
+def test_merge_keeps_rows_without_partition_value_once(spark, scratch):
+    table, rows = f"{scratch}/t", spark.createDataFrame([("2020-01-01", 1), (None, 2)], "day string, v long")
+    for _ in range(2):
+        merge_partitions(rows, table, "date", F.to_date("day"), lambda every: every.distinct())
+    assert sorted(read_rows(spark, table, rows.schema, "date", "date").select("v").collect()) == [(1,), (2,)]
 
 
 def test_json_export_binds_by_name_and_unwraps_numbers(spark, scratch):

@@ -8,10 +8,12 @@ end up aligned is its coverage, so a notice with small changes is still found.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +22,45 @@ from pyspark.sql import functions as F
 
 from clinrisk.llm.wordstream import ALPHANUMERIC, utf8, words
 
-#: Wording of common licence notices.
+#: Name and version of the licences that share the wording of the GNU notices.
+GNU = {
+    "GPL-2.0": ("GNU General", "2"),
+    "GPL-3.0": ("GNU General", "3"),
+    "LGPL-2.0": ("GNU Library General", "2"),
+    "LGPL-2.1": ("GNU Lesser General", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General", "3"),
+    "AGPL-3.0": ("GNU Affero General", "3"),
+}
+#: The Creative Commons licences, by their short names.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Wording of common licence notices.  What stands in braces tells a licence from its
+#: relatives, so a notice must have it word for word.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "Apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-3.0-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "Apache-2.0": "Licensed under the Apache License, {Version 2.0}",
+    "Apache-2.0-header": "Licensed under the Apache License, {Version 2.0} (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     "MIT": "Released under the MIT License",
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. {2.0}",
     "all-rights-reserved": "All rights reserved",
     "copyright-all-rights-reserved": "Copyright All rights reserved",
 }
+for _name, (_family, _version) in GNU.items():
+    TEMPLATES[_name] = f"This work is licensed under the {{{_family}}} Public License, {{version {_version}}}"
+    TEMPLATES[f"{_name}-header"] = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {{{_family}}} Public License as published "
+        f"by the Free Software Foundation, either {{version {_version}}} of the License, or (at your option) any later version.")
+for _short, _long in CREATIVE_COMMONS.items():
+    for _version in ("4.0", "3.0"):
+        TEMPLATES[f"CC-{_short}-{_version}"] = f"Licensed under CC {{{_short} {_version}}}"
+        TEMPLATES[f"CC-{_short}-{_version}-name"] = f"Licensed under a Creative Commons {{{_long} {_version}}} License"
 COVERAGE = 0.85
 #: An aligned notice may be so many times as long in the text as in the template.
 SPREAD = 2
@@ -106,7 +131,15 @@ def _starts(places: np.ndarray, text: np.ndarray, template: np.ndarray, least: f
     return out
 
 
-def notices(text: np.ndarray, templates: dict[str, np.ndarray], coverage: float) -> list[tuple[str, float, int, int]]:
+class Template(NamedTuple):
+    """A notice's words as numbers, each number once, and the passages
+    (first word, word after the last) that a text must have word for word."""
+    words: np.ndarray
+    kinds: np.ndarray
+    fixed: list[tuple[int, int]]
+
+
+def notices(text: np.ndarray, templates: dict[str, Template], coverage: float) -> list[tuple[str, float, int, int]]:
     """(name, coverage, first word, word after the last) of the notices in a text.
 
     Words are numbers from 0, and -1 in a text for a word of no template.  A notice
@@ -114,7 +147,7 @@ def notices(text: np.ndarray, templates: dict[str, np.ndarray], coverage: float)
     words are taken first; one that overlaps them is aligned again with what is left.
     """
     shared = np.flatnonzero(text >= 0)
-    present = np.zeros(1 + max((int(t.max()) for t in templates.values() if len(t)), default=0), bool)
+    present = np.zeros(1 + max((int(t.kinds[-1]) for t in templates.values() if len(t.kinds)), default=0), bool)
     present[text[shared]] = True
     places: dict[str, np.ndarray] = {}
     found: list[tuple] = []
@@ -122,18 +155,23 @@ def notices(text: np.ndarray, templates: dict[str, np.ndarray], coverage: float)
     def look(name: str, low: int, end: int) -> None:
         template = templates[name]
         part = places[name][low : np.searchsorted(places[name], end)]
-        pairs = align(text[part].tolist(), template.tolist())
-        if pairs and len(pairs) >= coverage * len(template) - 1e-9:
+        pairs = align(text[part].tolist(), template.words.tolist())
+        if not pairs or len(pairs) < coverage * len(template.words) - 1e-9:
+            return
+        at = {there: int(part[here]) for here, there in pairs}
+        if all(at.get(i, -1) == at.get(a, -2) + i - a for a, b in template.fixed for i in range(a, b)):
             start, stop = int(part[pairs[0][0]]), int(part[pairs[-1][0]]) + 1
-            heappush(found, (-len(pairs), stop - start, len(template), start, name, low))
+            heappush(found, (-len(pairs), stop - start, len(template.words), start, name, low))
 
     for name, template in templates.items():
-        least = coverage * len(template) - 1e-9
-        if not len(template) or np.count_nonzero(~present[np.unique(template)]) > len(template) - least:
+        size = len(template.words)
+        least = coverage * size - 1e-9
+        if not size or np.count_nonzero(~present[template.kinds]) > size - least or not all(
+                present[template.words[a:b]].all() for a, b in template.fixed):
             continue
-        places[name] = shared[np.isin(text[shared], template)]
-        for low in _starts(places[name], text, template, least):
-            look(name, low, int(places[name][low]) + SPREAD * len(template))
+        places[name] = shared[np.isin(text[shared], template.kinds)]
+        for low in _starts(places[name], text, template.words, least):
+            look(name, low, int(places[name][low]) + SPREAD * size)
     best: list[tuple[int, int, str, float]] = []  # in order, without overlaps
     while found:
         aligned, width, size, start, name, low = heappop(found)
@@ -148,12 +186,22 @@ def notices(text: np.ndarray, templates: dict[str, np.ndarray], coverage: float)
     return [(name, share, start, stop) for start, stop, name, share in best]
 
 
-def _scanned(templates: dict[str, str], coverage: float):
-    stream = utf8(pa.array(templates.values(), pa.large_string()))
-    found = words(*stream, ALPHANUMERIC)
+def _read(templates: dict[str, str]) -> tuple[np.ndarray, dict[str, Template]]:
+    """The sorted hashes of all template words, whose places number them, and the templates."""
+    pieces = [re.split("[{}]", t) for t in templates.values()]  # every second one is fixed
+    found = words(*utf8(pa.array([" ".join(p) for p in pieces], pa.large_string())), ALPHANUMERIC)
     vocabulary, number = np.unique(found.hashes, return_inverse=True)
-    known = {name: number[found.first[i] : found.first[i + 1]] for i, name in enumerate(templates)}
-    least = min((coverage * len(np.unique(t)) for t in known.values()), default=0)
+    out = {}
+    for i, (name, parts) in enumerate(zip(templates, pieces, strict=True)):
+        own = number[found.first[i] : found.first[i + 1]]
+        ends = words(*utf8(pa.array(parts, pa.large_string())), ALPHANUMERIC).first.tolist()
+        out[name] = Template(own, np.unique(own), list(zip(ends[1:], ends[2:], strict=False))[::2])
+    return vocabulary, out
+
+
+def _scanned(templates: dict[str, str], coverage: float):
+    vocabulary, known = _read(templates)
+    least = min((coverage * len(t.kinds) for t in known.values()), default=0)
     kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("stop", pa.int32())]))
 
     def hits(text: np.ndarray) -> list[dict]:
@@ -178,6 +226,7 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cove
     """One row per document: ``id_col`` and notices, an array of license, coverage,
     start and stop (places among the text's words), in order.
 
+    A template's words in braces must stand in the text as they are.
     Words are compared without case or punctuation.  Where notices overlap, the one
     with the most aligned words stays.  A null or empty text has none; rows that
     repeat come back as often, and other columns are ignored.

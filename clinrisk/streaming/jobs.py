@@ -54,7 +54,7 @@ def dedup_ingest(spark: SparkSession, source: str, schema: StructType, target: s
     part_col, ts_col = partition_by
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(batch.select(*schema.names), target, part_col, F.to_date(F.col(ts_col)), DataFrame.distinct)
+        merge_partitions(batch.select(*schema.names), target, part_col, F.to_date(F.col(ts_col)), DataFrame.distinct, ts_col)
 
     rows = read_stream(spark, source, schema, files_per_batch)
     return _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)

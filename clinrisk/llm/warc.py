@@ -19,6 +19,8 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,6 +31,8 @@ from clinrisk.llm.storage import kept
 from clinrisk.session import new_run_dir
 
 BLOCK_CAPTURES = 3000
+#: Captures that a look-up hands on at once.
+FOUND_ROWS = 3000
 #: Neighbouring records are read together up to this size.
 READ_BYTES = 8 << 20
 GZIP = 31
@@ -70,7 +74,10 @@ def parse_record(data: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     full = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-    page = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+
+    def page(name: str) -> int | None:
+        return int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+
     revisit = fields["WARC-Type"] == "revisit"
     return {"id": page("WARC-Record-ID"), "url": re.sub(r"%([0-9A-F]{2})", lambda m: chr(int(m[1], 16)), fields["WARC-Target-URI"]),
             "payload": None if revisit else payload.decode(), "payload_bytes": full if revisit else len(payload),
@@ -217,17 +224,11 @@ def _found(index: str, at: int, length: int, keys: Iterable[str]) -> Iterator[tu
 
 
 def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by index file and key."""
-    index, keys = None, []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if index != (now := (row["index"], row["offset"], row["length"])):
-                if keys:
-                    yield _batch(list(_found(*index, keys)), _CAPTURES)
-                index, keys = now, []
-            keys.append(row["key"])
-    if keys:
-        yield _batch(list(_found(*index, keys)), _CAPTURES)
+    """Rows come sorted by index file and key; captures leave as they are found."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for index, own in groupby(rows, itemgetter("index", "offset", "length")):
+        for found in batched(_found(*index, map(itemgetter("key"), own)), FOUND_ROWS):
+            yield _batch(list(found), _CAPTURES)
 
 
 def _ranges(rows: Iterable[dict]) -> Iterator[list[dict]]:

@@ -18,12 +18,10 @@ from clinrisk.session import checkpointed, path_exists
 BUCKET = "bucket"
 
 
-def merge_partitions(updates: DataFrame, path: str, partition: str, value: Column, rule: Callable[[DataFrame], DataFrame],
-                     order: str | None = None) -> None:
+def merge_partitions(updates: DataFrame, path: str, partition: str, value: Column, rule: Callable[[DataFrame], DataFrame]) -> None:
     """Merge ``updates`` into the table at ``path``, partitioned by ``value`` under the name ``partition``.
 
-    With many small partitions name a column as ``order`` that rises with them: each
-    task then writes a range of it.  ``rule`` gets the stored rows of the touched partitions together with the new
+    ``rule`` gets the stored rows of the touched partitions together with the new
     ones.  Its result replaces these partitions.  A merge has one writer at a time,
     and readers should wait for its end.  Spark swaps the folders in when all
     tasks are done; if its driver is lost in that moment, build the table anew from
@@ -38,12 +36,12 @@ def merge_partitions(updates: DataFrame, path: str, partition: str, value: Colum
         old = read_rows(spark, path, updates.schema, partition, updates.select(value.alias(partition)).schema[0].dataType)
         wanted = at.isin([t for t in touched if t is not None])
         merged = old.where(wanted | at.isNull() if None in touched else wanted).select(updates.columns).unionByName(updates)
-    merged = rule(merged).withColumn(partition, value)
-    # Either way large partitions are split over tasks and small ones share a task.
-    merged = merged.repartitionByRange(order) if order else merged.hint("rebalance", F.col(partition))
+    # Large partitions are split over tasks and small ones share a task.
+    merged = rule(merged).withColumn(partition, value).hint("rebalance", F.col(partition))
     if stored:  # the files that the rows come from are about to be replaced
         merged = checkpointed(merged)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    replaced = "dynamic" if stored else "static"  # a new table needs no swap of single folders
+    merged.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy(partition).parquet(path)
 
 
 def read_rows(spark: SparkSession, path: str, schema: StructType | str, partition: str = BUCKET, kind: DataType | str = "integer") -> DataFrame:

@@ -21,8 +21,11 @@ from clinrisk.sources.feature_tables import FEATURES
 
 #: Pivots at most; their distances to every record are worked out.
 PIVOTS = 512
-#: Records and queries that one task compares; larger cells are cut up.
-BLOCK = 4000
+#: Records and queries that one task compares, and about the records of a cell;
+#: larger cells are cut up.
+BLOCK = 16_000
+#: Numbers that a task works on at a time.
+PIECE = 2_000_000
 #: Distances less than this apart are ties.
 DIGITS = 9
 _SLACK = 10.0 ** (1 - DIGITS)
@@ -31,12 +34,53 @@ _SLACK = 10.0 ** (1 - DIGITS)
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Euclidean distances, from differences so that equal records are at 0."""
     out = np.empty((len(a), len(b)))
-    step = max(1, 4_000_000 // max(1, b.size))
+    step = max(1, PIECE // max(1, b.size))
     for low in range(0, len(a), step):
         out[low : low + step] = np.sqrt(((a[low : low + step, None] - b) ** 2).sum(axis=2))
     return out
 
 
+def _candidates(a: np.ndarray, b: np.ndarray, bound: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row of ``a``, row of ``b``) with all that can be among the ``k`` nearest
+    within each row's bound.  A matrix product gives nearly exact distances; the
+    limits allow for its error and for ties."""
+    ours, theirs = (a**2).sum(axis=1), (b**2).sum(axis=1)
+    if np.isfinite(ours).all() and np.isfinite(theirs).all():
+        squares = a @ b.T
+        squares *= -2
+        squares += ours[:, None]
+        squares += theirs
+        error = 1e-12 * (ours + theirs.max())
+    else:
+        squares, error = np.nan_to_num(_distances(a, b) ** 2, nan=np.inf, posinf=np.inf), np.zeros(len(a))
+    limit = (bound + _SLACK) ** 2 + error
+    many = np.flatnonzero(np.count_nonzero(squares <= limit[:, None], axis=1) > k)
+    if len(many):
+        last = np.partition(squares[many], k - 1, axis=1)[:, k - 1]
+        limit[many] = np.minimum(limit[many], (np.sqrt(np.maximum(last, 0) + error[many]) + _SLACK) ** 2 + error[many])
+    return np.nonzero(squares <= limit[:, None])
+
+
+def _nearest(a: np.ndarray, b: np.ndarray, bound: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row of ``a``, row of ``b``, distance) of the ``k`` nearest within each row's
+    bound, ties to the first rows of ``b``; a piece of the pairs at a time."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    step = max(1, PIECE // len(b))
+    for low in range(0, len(a), step):
+        part = a[low : low + step]
+        row, other = _candidates(part, b, bound[low : low + step], k)
+        distance = np.empty(len(row))
+        width = max(1, PIECE // b.shape[1])
+        for at in range(0, len(row), width):
+            cut = slice(at, at + width)
+            distance[cut] = np.sqrt(((part[row[cut]] - b[other[cut]]) ** 2).sum(axis=1))
+        order = np.lexsort((other, np.round(distance, DIGITS), row))
+        row, other, distance = row[order], other[order], distance[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((row[first] + low, other[first], distance[first]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _matrix(features: pd.Series) -> np.ndarray:
     return np.array(features.tolist(), dtype=np.float64)
 
@@ -56,8 +100,8 @@ def _least_per_vector(train: DataFrame, k: int) -> DataFrame:
 
 
 def _searched(wanted: DataFrame, cells: DataFrame, sizes: dict[int, int], k: int, keys: str) -> DataFrame:
-    """The ``k`` best neighbours of each query (query, features, cell) within each of
-    its cells, cut into blocks on both sides."""
+    """The ``k`` best neighbours of each query (query, features, bound, cell) within
+    each of its cells and its bound, cut into blocks on both sides."""
     asked = {r["cell"]: r["n"] for r in wanted.groupBy("cell").agg(F.count("*").alias("n")).collect()}  # one row per pivot
     cuts = F.create_map(*(F.lit(x) for cell, n in asked.items() for x in (cell, math.ceil(n / BLOCK)))) if asked else F.create_map(F.lit(0), F.lit(1))
     parts = F.create_map(*(F.lit(x) for cell, n in sizes.items() for x in (cell, math.ceil(n / BLOCK))))
@@ -68,7 +112,7 @@ def _searched(wanted: DataFrame, cells: DataFrame, sizes: dict[int, int], k: int
         return rows.withColumn("mine", F.pmod(F.xxhash64(id_), own)).withColumn(
             "theirs", F.explode(F.when(other > 0, F.sequence(F.lit(0), other - 1)).otherwise(F.array().cast("array<int>"))))
 
-    left = dealt(wanted, "query", cuts, parts).select("query", FEATURES, "cell", F.col("mine").alias("a"), F.col("theirs").cast("long").alias("b"))
+    left = dealt(wanted, "query", cuts, parts).select("query", FEATURES, "bound", "cell", F.col("mine").alias("a"), F.col("theirs").cast("long").alias("b"))
     right = dealt(cells, "neighbour", parts, cuts).select("neighbour", F.col(FEATURES).alias("place"), "vote", "cell", F.col("mine").alias("b"), F.col("theirs").cast("long").alias("a"))
 
     def compare(queries: pd.DataFrame, records: pd.DataFrame) -> pd.DataFrame:
@@ -76,11 +120,9 @@ def _searched(wanted: DataFrame, cells: DataFrame, sizes: dict[int, int], k: int
             none = np.empty(0, object)
             return pd.DataFrame({"query": none, "neighbour": none, "vote": np.empty(0, np.int32), "distance": np.empty(0)})
         records = records.sort_values("neighbour", ignore_index=True)
-        distance = _distances(_matrix(queries[FEATURES]), _matrix(records["place"]))
-        best = np.argsort(np.round(distance, DIGITS), axis=1, kind="stable")[:, :k]  # ties stay in order of the key
-        rows = np.repeat(np.arange(len(queries)), best.shape[1])
-        return pd.DataFrame({"query": _picked(queries["query"], rows), "neighbour": _picked(records["neighbour"], best.ravel()),
-                             "vote": records["vote"].to_numpy()[best.ravel()], "distance": distance[rows, best.ravel()]})
+        row, other, distance = _nearest(_matrix(queries[FEATURES]), _matrix(records["place"]), queries["bound"].to_numpy(np.float64), k)
+        return pd.DataFrame({"query": _picked(queries["query"], row), "neighbour": _picked(records["neighbour"], other),
+                             "vote": records["vote"].to_numpy()[other], "distance": distance})
 
     return left.groupBy("cell", "a", "b").cogroup(right.groupBy("cell", "a", "b")).applyInPandas(
         compare, f"{keys}, vote int, distance double")
@@ -102,7 +144,7 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, key: st
     n = records.count()
     if not n:
         return spark.createDataFrame([], f"{keys}, vote int, distance double")
-    count = min(PIVOTS, math.ceil(math.sqrt(n)))
+    count = min(PIVOTS, math.ceil(n / BLOCK))
     pivots = _matrix(records.orderBy(F.xxhash64("neighbour"), "neighbour").limit(count).select(FEATURES).toPandas()[FEATURES])
 
     def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,20 +177,23 @@ def nearest_neighbours(train: DataFrame, queries: DataFrame, k: int = 5, key: st
                 chosen = close(distance)
                 if not first:
                     chosen = ~chosen & (distance - radius <= frame["bound"].to_numpy()[:, None] + _SLACK)
-                row, cell = np.nonzero(chosen)
-                if len(row):
-                    yield pd.DataFrame({"query": _picked(frame["query"], row), FEATURES: _picked(frame[FEATURES], row), "cell": cell})
+                rows, cells = np.nonzero(chosen)
+                width = max(1, PIECE // max(1, len(frame[FEATURES].iloc[0])))
+                for low in range(0, len(rows), width):  # a query goes to many cells, with its features
+                    row, cell = rows[low : low + width], cells[low : low + width]
+                    yield pd.DataFrame({"query": _picked(frame["query"], row), FEATURES: _picked(frame[FEATURES], row),
+                                        "bound": frame["bound"].to_numpy(np.float64)[row], "cell": cell})
         return run
 
     def best(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("query").orderBy(F.round("distance", DIGITS), "neighbour")  # few rows per query
         return found.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k).drop("_place")
 
-    asked, shape = queries.select(F.col(key).alias("query"), FEATURES), f"query {kind}, {FEATURES} array<double>, cell int"
-    near = best(_searched(asked.mapInPandas(cells_of(True), shape), cells, held, k, keys)).checkpoint()
+    asked, shape = queries.select(F.col(key).alias("query"), FEATURES), f"query {kind}, {FEATURES} array<double>, bound double, cell int"
+    near = best(_searched(asked.withColumn("bound", F.lit(math.inf)).mapInPandas(cells_of(True), shape), cells, held, k, keys)).checkpoint()
     # With fewer than k found, all records are; the bound then leaves nothing else to search.
     bounds = near.groupBy("query").agg(F.max("distance").alias("bound"))
-    wanted = asked.join(bounds, "query").mapInPandas(cells_of(False), shape).checkpoint()
+    wanted = asked.join(bounds, "query").mapInPandas(cells_of(False), shape)
     return best(near.union(_searched(wanted, cells, held, k, keys)))
 
 

@@ -1,5 +1,7 @@
 """Nearest neighbours against all pairs, on rows made here."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -39,3 +41,20 @@ def test_neighbours_among_no_records(spark):
     queries = spark.createDataFrame([("q", [1.0], 1)], SCHEMA)
     assert [tuple(r) for r in neighbours.classify_by_neighbours(queries.limit(0), queries).collect()] == [("q", 0, 0, None)]
     assert neighbours.classify_by_neighbours(queries, queries.limit(0)).count() == 0
+
+
+def test_large_blocks_are_compared_in_bounded_memory():
+    rng = np.random.default_rng(5)
+    a, b = np.round(rng.random((2000, 6)), 1), np.round(rng.random((4000, 6)), 1)  # many ties
+    a[0, 0] = b[7, 1] = np.inf
+    a[1] = b[5]
+    for rows, others in ((a, b), (a[1:], b[:7]), (a[1:], b[8:])):
+        tracemalloc.start()
+        row, other, distance = neighbours._nearest(rows, others, np.full(len(rows), np.inf), 5)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 150e6 and (row == np.repeat(np.arange(len(rows)), 5)).all()
+        for i in range(0, len(rows), 50):
+            exact = np.sqrt(((rows[i] - others) ** 2).sum(axis=1))
+            assert (other[row == i] == np.argsort(np.round(exact, 9), kind="stable")[:5]).all()
+            assert (distance[row == i] == exact[other[row == i]]).all()

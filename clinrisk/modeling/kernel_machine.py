@@ -7,6 +7,7 @@ train records than landmarks the result is the exact machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from clinrisk.sources.feature_tables import FEATURES
 
 LANDMARKS = 600
+#: Rows that a task holds against the landmarks at a time.
+PIECE = 1000
 #: Directions of the landmark space that matter less than this are left out.
 _LEAST = 1e-8
 
@@ -28,6 +31,26 @@ def _kernel(x: np.ndarray, landmarks: np.ndarray, g: float) -> np.ndarray:
     return np.exp(-g * np.maximum(squares, 0))
 
 
+def _pieces(features: pd.Series) -> Iterator[np.ndarray]:
+    """The feature arrays as matrices of a bounded number of rows."""
+    for low in range(0, len(features), PIECE):
+        yield np.array(features.iloc[low : low + PIECE].tolist())
+
+
+def _decisions(features: pd.Series, landmarks: np.ndarray, weights: np.ndarray, g: float, shift: float) -> pd.Series:
+    return pd.Series(np.concatenate([np.empty(0), *(_kernel(x, landmarks, g) @ weights + shift for x in _pieces(features))]))
+
+
+def _placed(landmarks: np.ndarray, to_space: np.ndarray, g: float):
+    """(place, y): each row's place in the landmark space, a piece at a time."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            labels = frame["y"].to_numpy()
+            for k, x in enumerate(_pieces(frame[FEATURES])):
+                yield pd.DataFrame({"place": list(_kernel(x, landmarks, g) @ to_space), "y": labels[k * PIECE : k * PIECE + len(x)]})
+    return run
+
+
 @dataclass
 class KernelMachine:
     """``decision = sum(weight * exp(-g * |x - landmark|^2)) + shift``."""
@@ -40,9 +63,7 @@ class KernelMachine:
         """``keep`` columns, ``decision`` and ``prediction`` (1 when it is above 0)."""
         @F.pandas_udf("double")
         def decision(features: pd.Series) -> pd.Series:
-            if not len(features):
-                return pd.Series([], dtype=float)
-            return pd.Series(_kernel(np.array(features.tolist()), self.landmarks, self.g) @ self.weights + self.shift)
+            return _decisions(features, self.landmarks, self.weights, self.g, self.shift)
 
         return rows.select(*keep, decision(FEATURES).alias("decision")).select(
             *keep, "decision", (F.col("decision") > 0).cast("int").alias("prediction"))
@@ -73,11 +94,9 @@ def fit_kernel_machine(train: DataFrame, key: str = "_id", label: str = "label",
     held = spread > _LEAST * spread[-1]
     to_space = directions[:, held] / np.sqrt(spread[held])
 
-    @F.pandas_udf("array<double>")
-    def placed(features: pd.Series) -> pd.Series:
-        return pd.Series(list(_kernel(np.array(features.tolist()), landmarks, g) @ to_space) if len(features) else [], dtype=object)
-
-    rows = train.select(array_to_vector(placed(FEATURES)).alias("place"), F.coalesce((F.col(label) == 1).cast("double"), F.lit(0.0)).alias("y")).persist()
+    labelled = train.select(FEATURES, F.coalesce((F.col(label) == 1).cast("double"), F.lit(0.0)).alias("y"))
+    rows = labelled.mapInPandas(_placed(landmarks, to_space, g), "place array<double>, y double").select(
+        array_to_vector("place").alias("place"), "y").persist()
     machine = LinearSVC(featuresCol="place", labelCol="y", regParam=1 / (cost * rows.count()), standardization=False, maxIter=250, tol=1e-7).fit(rows)
     rows.unpersist()
     return KernelMachine(landmarks, to_space @ machine.coefficients.toArray(), float(g), float(machine.intercept))

@@ -1,6 +1,9 @@
 """The kernel machine against a plain solver of its dual, on rows made here."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 
 from clinrisk.modeling import kernel_machine
 from clinrisk.modeling.kernel_machine import KernelMachine, fit_kernel_machine
@@ -36,3 +39,18 @@ def test_machine_agrees_with_the_exact_one(spark, scratch, monkeypatch):
         got = KernelMachine.load(spark, f"{scratch}/m{landmarks}").score(queries, ["_id"]).orderBy("_id").toPandas()
         assert np.abs(got["decision"] - exact(new)).max() < apart
         assert np.mean((got["prediction"] == 1) == (exact(new) > 0)) > 0.95
+
+
+def test_memory_does_not_grow_with_the_rows_of_a_batch():
+    rng = np.random.default_rng(2)
+    landmarks, to_space, x = rng.random((600, 20)), rng.random((600, 600)), rng.random((10_000, 20))
+    frame = pd.DataFrame({"features": list(x), "y": np.arange(10_000.0)})
+    kernel = np.exp(-0.5 * ((x[::97, None] - landmarks) ** 2).sum(axis=2))
+    tracemalloc.start()
+    got = [(part["y"].to_numpy(), np.array([v[0] for v in part["place"]])) for part in kernel_machine._placed(landmarks, to_space, 0.5)(iter([frame]))]
+    decisions = kernel_machine._decisions(frame["features"], landmarks, to_space[:, 0], 0.5, 1.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    y, first = (np.concatenate(c) for c in zip(*got))
+    assert (y == np.arange(10_000)).all() and np.allclose(first[::97], kernel @ to_space[:, 0])
+    assert np.allclose(decisions, first + 1) and peak < 60e6  # all rows at once take some 200 MB
